@@ -49,55 +49,81 @@ def _candidate_schema(id_types: dict[str, T.DataType]) -> T.StructType:
     return T.StructType(fields)
 
 
+def _exact_distance(r: np.ndarray, d: np.ndarray, n_feat: int) -> np.ndarray:
+    """nan-Euclidean distance of paired rows ``r[i]``, ``d[i]`` (inf with nothing shared)."""
+    both = ~np.isnan(r) & ~np.isnan(d)
+    diff = np.where(both, np.nan_to_num(r) - np.nan_to_num(d), 0.0)
+    sq = (diff * diff).sum(axis=1)
+    p = both.sum(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(p > 0, np.sqrt(n_feat / np.maximum(p, 1) * sq), np.inf)
+
+
 def _local_top_k(features: list[str], targets: list[str], id_cols: list[str], k: int,
-                 chunk: int = 32):
-    """Build the co-grouped task: local top-k donors per receiver and missing column."""
+                 chunk: int = 512):
+    """Build the co-grouped task: local top-k donors per receiver and missing column.
+
+    Squared distances are first computed for a whole chunk of receivers with
+    matrix products; every donor within rounding error of the k-th smallest
+    is kept as a candidate, and the candidates' distances are recomputed
+    exactly, so zero distances and the tie order on the donor key are exact.
+    """
     n_feat = len(features)
+    out_cols = ["city", *id_cols, "column", "dist", "value", *[f"d_{c}" for c in id_cols]]
 
     def run(receivers: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
         if receivers.empty or donors.empty:
-            return pd.DataFrame(columns=["city", *id_cols, "column", "dist", "value",
-                                         *[f"d_{c}" for c in id_cols]])
+            return pd.DataFrame(columns=out_cols)
         donors = donors.sort_values(id_cols, kind="stable").reset_index(drop=True)
+        receivers = receivers.reset_index(drop=True)
         dx = donors[features].to_numpy(dtype=float)
         dpresent = ~np.isnan(dx)
+        dm = dpresent.astype(float)
         dz = np.where(dpresent, dx, 0.0)
+        dz2 = dz * dz
+        dnorm = dz2.sum(axis=1).max()
         rx = receivers[features].to_numpy(dtype=float)
-        out = []
         city = receivers["city"].iloc[0]
+        parts = []
         for start in range(0, len(receivers), chunk):
             r = rx[start:start + chunk]
             rpresent = ~np.isnan(r)
+            rm = rpresent.astype(float)
             rz = np.where(rpresent, r, 0.0)
-            both = rpresent[:, None, :] & dpresent[None, :, :]
-            diff = np.where(both, rz[:, None, :] - dz[None, :, :], 0.0)
-            sq = np.einsum("rdf,rdf->rd", diff, diff)
-            p = both.sum(axis=2)
+            p = rm @ dm.T
+            sq = np.maximum((rz * rz) @ dm.T + rm @ dz2.T - 2.0 * (rz @ dz.T), 0.0)
             with np.errstate(divide="ignore", invalid="ignore"):
-                dist = np.where(p > 0, np.sqrt(n_feat / np.maximum(p, 1) * sq), np.inf)
-            for j in range(r.shape[0]):
-                row_idx = start + j
-                for col in targets:
-                    fi = features.index(col)
-                    if rpresent[j, fi]:
-                        continue
-                    drow = np.where(dpresent[:, fi], dist[j], np.inf)
-                    finite = np.flatnonzero(np.isfinite(drow))
-                    if finite.size == 0:
-                        continue
-                    if finite.size > k:
-                        kth = np.partition(drow[finite], k - 1)[k - 1]
-                        finite = finite[drow[finite] <= kth]
-                    order = finite[np.lexsort((finite, drow[finite]))][:k]
-                    for di in order:
-                        rec = {"city": city, "column": col, "dist": float(drow[di]),
-                               "value": float(dx[di, fi])}
-                        for c in id_cols:
-                            rec[c] = receivers[c].iloc[row_idx]
-                            rec[f"d_{c}"] = donors[c].iloc[di]
-                        out.append(rec)
-        return pd.DataFrame(out, columns=["city", *id_cols, "column", "dist", "value",
-                                          *[f"d_{c}" for c in id_cols]])
+                approx = np.where(p > 0.5, n_feat / np.maximum(p, 1.0) * sq, np.inf)
+            tol = 1e-9 * n_feat * ((rz * rz).sum(axis=1) + dnorm) + 1e-12
+            for col in targets:
+                fi = features.index(col)
+                need = np.flatnonzero(~rpresent[:, fi])
+                if need.size == 0:
+                    continue
+                a = np.where(dpresent[None, :, fi], approx[need], np.inf)
+                kk = min(k, a.shape[1])
+                kth = np.partition(a, kk - 1, axis=1)[:, kk - 1]
+                ri, di = np.nonzero(np.isfinite(a) & (a <= (kth + tol[need])[:, None]))
+                if ri.size == 0:
+                    continue
+                dist = _exact_distance(r[need[ri]], dx[di], n_feat)
+                fin = np.isfinite(dist)
+                ri, di, dist = ri[fin], di[fin], dist[fin]
+                order = np.lexsort((di, dist, ri))
+                ri, di, dist = ri[order], di[order], dist[order]
+                first = np.r_[0, np.flatnonzero(np.diff(ri)) + 1]
+                rank = np.arange(ri.size) - np.repeat(first, np.diff(np.r_[first, ri.size]))
+                keep = rank < k
+                ri, di, dist = ri[keep], di[keep], dist[keep]
+                rec = receivers.iloc[start + need[ri]]
+                frame = {"city": city, "column": col, "dist": dist, "value": dx[di, fi]}
+                for c in id_cols:
+                    frame[c] = rec[c].to_numpy()
+                    frame[f"d_{c}"] = donors[c].to_numpy()[di]
+                parts.append(pd.DataFrame(frame))
+        if not parts:
+            return pd.DataFrame(columns=out_cols)
+        return pd.concat(parts, ignore_index=True)[out_cols]
 
     return run
 
@@ -105,7 +131,7 @@ def _local_top_k(features: list[str], targets: list[str], id_cols: list[str], k:
 def knn_impute(df: DataFrame, donors: DataFrame, features: Sequence[str],
                targets: Sequence[str], id_cols: Sequence[str] = ("node_id", "ts"),
                k: int = 5, donor_block_rows: int = 20000,
-               receiver_block_rows: int = 2000) -> DataFrame:
+               receiver_block_rows: int = 512) -> DataFrame:
     """Fill nulls of ``targets`` in ``df`` from the ``k`` nearest ``donors`` of its city.
 
     ``features`` are the columns the distance is measured on (targets
@@ -117,7 +143,11 @@ def knn_impute(df: DataFrame, donors: DataFrame, features: Sequence[str],
     any_null = F.lit(False)
     for c in targets:
         any_null = any_null | F.col(c).isNull()
-    receivers = df.where(any_null).select(*key, *features)
+    some_feature = F.lit(False)
+    for c in features:
+        some_feature = some_feature | F.col(c).isNotNull()
+    # Rows without any feature share none with a donor; they take the column mean below.
+    receivers = df.where(any_null & some_feature).select(*key, *features)
     donor_rows = donors.select(*key, *features)
 
     sizes = (donor_rows.groupBy("city").agg(F.count(F.lit(1)).alias("_nd"))

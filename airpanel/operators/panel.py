@@ -98,6 +98,20 @@ def assert_unique(df: DataFrame, keys: Sequence[str], name: str) -> None:
         raise ValueError(f"{name}: repeated key {dup[0].asDict()}")
 
 
+def repeated_keys(sources: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """One row per source that holds a repeated key (with the source's position).
+
+    All sources are checked in one job: each contributes the keys it repeats,
+    and the union stops at the first hit.
+    """
+    out = None
+    for i, (src, keys) in enumerate(sources):
+        dup = (src.groupBy(*keys).count().where(F.col("count") > 1)
+               .select(F.lit(i).alias("source"), F.to_json(F.struct(*keys)).alias("key")).limit(1))
+        out = dup if out is None else out.unionByName(dup)
+    return out
+
+
 def merge_sources(base: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[str]]],
                   check_unique: bool = True) -> DataFrame:
     """Left-join each source to ``base`` on its keys, in the caller's order.
@@ -106,10 +120,12 @@ def merge_sources(base: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[s
     the node alone. With ``check_unique`` a repeated key in any source stops
     the job, since it would multiply panel rows.
     """
+    if check_unique and sources:
+        hit = repeated_keys(sources).limit(1).collect()
+        if hit:
+            raise ValueError(f"source {hit[0].source} repeats key {hit[0].key}")
     out = base
-    for i, (src, keys) in enumerate(sources):
-        if check_unique:
-            assert_unique(src, keys, f"source {i}")
+    for src, keys in sources:
         out = out.join(src, list(keys), "left")
     return out
 

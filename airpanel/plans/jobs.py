@@ -218,6 +218,8 @@ def training_panel(spark: SparkSession, root: str, persist: bool = True) -> Data
     """
     t = Tables(spark, root)
     merged = merged_panel(spark, root)
+    if persist:
+        merged = materialize(merged, spark, "merged_panel")
     sensor_cols = [c for c in SENSOR_FEATURES]
     imputed_sensor = impute_sensor_panel(
         merged.select("city", "node_id", "ts", "date", "hour", *sensor_cols), t.city_periods)
