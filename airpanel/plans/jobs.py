@@ -519,3 +519,33 @@ def city_dataset_load(spark: SparkSession, root: str, cities=None, store: str |
         cities = [r.city for r in t.city_periods.select("city").orderBy("city").limit(2).collect()]
     return io.read_dataset(spark, target, "clean", "sensor", cities).select(
         "city", "node_id", "ts", "pm_25", "m_pm_25", "m_sensor_reading")
+
+
+# ----------------------------------------------------------------- streams
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def streaming_hourly_means(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly means per device maintained from the feed read as a stream."""
+    from airpanel.streaming import feed as stream
+    out, ckpt = _stream_paths(spark, "stream_hourly")
+    src = stream.read_feed_stream(spark, root, "sensor_readings.parquet")
+    return stream.streaming_hourly_means(spark, src, out, ckpt)
+
+
+def streaming_pm25_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Device-hours whose PM2.5 mean is Poor or worse, from the feed as a stream."""
+    from airpanel.streaming import feed as stream
+    out, ckpt = _stream_paths(spark, "stream_alerts")
+    src = stream.read_feed_stream(spark, root, "sensor_readings.parquet")
+    return stream.streaming_pm25_alerts(spark, src, out, ckpt)
+
+
+def streaming_late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and day, readings that arrived late, from the feed as a stream."""
+    from airpanel.streaming import feed as stream
+    out, ckpt = _stream_paths(spark, "stream_late")
+    src = stream.read_feed_stream(spark, root, "sensor_readings.parquet")
+    return stream.streaming_late_arrival_profile(spark, src, out, ckpt)
