@@ -52,8 +52,9 @@ def band_rank_by_label(value: Column, label: Column) -> Column:
 
 
 def band_name(rank: Column) -> Column:
-    """Level name for a rank 1..6."""
-    return F.element_at(F.array(*[F.lit(n) for n in BAND_NAMES]), rank)
+    """Level name for a rank 1..6; a null rank gives null."""
+    names = F.array(*[F.lit(n) for n in BAND_NAMES])
+    return F.when(rank.isNotNull(), F.try_element_at(names, rank))
 
 
 def band_bound(rank: Column, label: Column) -> Column:
@@ -61,7 +62,7 @@ def band_bound(rank: Column, label: Column) -> Column:
     expr = None
     for name, bounds in BAND_LOWER.items():
         arr = F.array(*[F.lit(float(b)) for b in bounds])
-        branch = F.try_element_at(arr, rank)
+        branch = F.when(rank.isNotNull(), F.try_element_at(arr, rank))
         expr = F.when(label == name, branch) if expr is None else expr.when(label == name, branch)
     return expr
 

@@ -549,3 +549,15 @@ def streaming_late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, "stream_late")
     src = stream.read_feed_stream(spark, root, "sensor_readings.parquet")
     return stream.streaming_late_arrival_profile(spark, src, out, ckpt)
+
+
+# ----------------------------------------------------------------- whole chain
+def end_to_end_forecast_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Raw feeds to published forecasts for every city, writing each stage.
+
+    Observed-weather gaps are written to ``checks/weather_coverage`` rather
+    than stopping this run.
+    """
+    from airpanel.plans.forecast_run import run_forecast
+    return run_forecast(spark, root, out or scratch_path(spark, "forecast_run"),
+                        on_coverage_error="report")
