@@ -178,7 +178,8 @@ def knn_impute(df: DataFrame, donors: DataFrame, features: Sequence[str],
     filled = (top.groupBy(*key, "column").agg(
         F.min("dist").alias("_min"),
         F.avg(F.when(F.col("dist") == 0, F.col("value"))).alias("_zero_mean"),
-        F.try_divide(F.sum(F.col("value") / F.col("dist")), F.sum(1 / F.col("dist"))).alias("_wmean"))
+        F.try_divide(F.sum(F.try_divide(F.col("value"), F.col("dist"))),
+                     F.sum(F.try_divide(F.lit(1.0), F.col("dist")))).alias("_wmean"))
         .select(*key, "column", F.when(F.col("_min") == 0, F.col("_zero_mean"))
                 .otherwise(F.col("_wmean")).alias("_v")))
     wide = filled.groupBy(*key).pivot("column", targets).agg(F.first("_v"))
