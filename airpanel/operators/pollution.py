@@ -57,10 +57,14 @@ def flatten_air_quality(payloads: DataFrame) -> DataFrame:
     return latest_per_key(flat, PANEL_KEYS, ["fetched_at", "request_id"]).drop("fetched_at")
 
 
+def hourly_pollution(payloads: DataFrame) -> DataFrame:
+    """Regional pollution keyed by node and hour (one row per key), prefixed ``ow_``."""
+    return flatten_air_quality(payloads).select(
+        *PANEL_KEYS, *[F.col(c).alias(f"ow_{c}") for c in OW_COLUMNS])
+
+
 def pollution_panel(payloads: DataFrame, site_list: DataFrame, periods: DataFrame) -> DataFrame:
     """Hourly regional pollution per listed sensor, columns prefixed ``ow_``."""
-    flat = flatten_air_quality(payloads).select(
-        *PANEL_KEYS, *[F.col(c).alias(f"ow_{c}") for c in OW_COLUMNS])
-    panel = align_to_panel(base_panel(site_nodes(site_list), periods), flat)
+    panel = align_to_panel(base_panel(site_nodes(site_list), periods), hourly_pollution(payloads))
     return with_date_hour(panel).select(*PANEL_KEYS, "date", "hour",
                                         *[f"ow_{c}" for c in OW_COLUMNS])

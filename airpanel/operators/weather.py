@@ -38,6 +38,12 @@ def latest_hourly_weather(packets: DataFrame, feed: str | None) -> DataFrame:
     return latest_per_key(expand_series(src), PANEL_KEYS, ["fetched_at", "packet_id"])
 
 
+def hourly_weather(packets: DataFrame, feed: str | None, prefix: str) -> DataFrame:
+    """One feed's weather keyed by node and hour (one row per key), variables prefixed."""
+    return latest_hourly_weather(packets, feed).select(
+        *PANEL_KEYS, *[F.col(v).alias(f"{prefix}{v}") for v in WEATHER_VARIABLES])
+
+
 def weather_panel(packets: DataFrame, site_list: DataFrame, periods: DataFrame,
                   feed: str = "archive", prefix: str = "a_", keep_packet: bool = False) -> DataFrame:
     """Hourly weather of one feed per listed sensor over its city's period.

@@ -136,16 +136,23 @@ def node_static_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- merged panel
-def merged_panel(spark: SparkSession, root: str, check_unique: bool = True) -> DataFrame:
-    """The wide hourly table joining every source to the sensor panel."""
+def merged_panel(spark: SparkSession, root: str, check_unique: bool = False) -> DataFrame:
+    """The wide hourly table joining every source to the sensor panel.
+
+    Each source is joined in its keyed form (one row per node and hour, or
+    per node), straight onto the one dense sensor panel, so no source builds
+    its own node-by-hour grid. Every source is keyed by construction (latest
+    fetch per key, or one row per node); ``check_unique`` re-verifies that at
+    the price of computing each source a second time.
+    """
     t = Tables(spark, root)
     clean = readings.clean_readings(t.sensor_readings)
     base = panel.sensor_panel(clean, t.site_list, t.city_periods)
-    pol = pollution.pollution_panel(t.pollution_payloads, t.site_list, t.city_periods).drop("date", "hour")
+    pol = pollution.hourly_pollution(t.pollution_payloads)
     registry = nodes.node_registry(t.site_list)
     coords = registry.select("city", "node_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
-    act = weather.weather_panel(t.weather_packets, t.site_list, t.city_periods, "archive", "a_").drop("date", "hour")
-    fc = weather.weather_panel(t.weather_packets, t.site_list, t.city_periods, "forecast", "f_").drop("date", "hour")
+    act = weather.hourly_weather(t.weather_packets, "archive", "a_")
+    fc = weather.hourly_weather(t.weather_packets, "forecast", "f_")
     static = raster.raster_features(registry, raster.mosaic(t.raster_cells, t.raster_grids), t.raster_grids)
     hourly = ["city", "node_id", "ts"]
     node = ["city", "node_id"]
