@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from airpanel.functions.geo import haversine_km
 from airpanel.functions.rules import LIMITS, POLLUTANTS
 from airpanel.operators.stats import exact_quantiles
+from airpanel.session import broadcast_if_small
 
 
 def device_locations(clean: DataFrame) -> DataFrame:
@@ -67,8 +68,9 @@ def coordinate_frequency(clean: DataFrame, digits: int = 4) -> DataFrame:
     counts = fixes.groupBy("city", "node_id", F.bround("lat", digits).alias("lat_r"),
                            F.bround("lon", digits).alias("lon_r")).agg(F.count(F.lit(1)).alias("n"))
     totals = fixes.groupBy("city", "node_id").agg(F.count(F.lit(1)).alias("_t"))
-    # One row per device: bounded by the number of installed devices.
-    return (counts.join(F.broadcast(totals), ["city", "node_id"])
+    # One row per device: broadcast only when the measured device count is small.
+    totals = broadcast_if_small(totals, "fix_totals")
+    return (counts.join(totals, ["city", "node_id"])
             .select("city", "node_id", "lat_r", "lon_r", "n", (F.col("n") / F.col("_t")).alias("share")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -78,3 +79,17 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, name: str, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` written once to shared storage, hinted for broadcast only when it is small.
+
+    Use it for lookup tables whose size grows with devices rather than with
+    cities: the row count is read from the written table, so the broadcast
+    rests on a measured size. Above ``max_rows`` the table is returned
+    without a hint and the join stays a shuffle join, which AQE may still
+    convert or split on skew. Writing it also keeps a table that several
+    joins reuse from being computed more than once.
+    """
+    table = materialize(df, df.sparkSession, name)
+    return F.broadcast(table) if table.count() <= max_rows else table

@@ -62,6 +62,20 @@ def test_exact_quantiles_match_numpy_on_a_hot_group(spark):
         assert got[g].n == len(vals)
 
 
+def test_exact_quantiles_same_without_broadcast(spark):
+    rng = np.random.default_rng(11)
+    rows = [(f"g{i % 5}", float(v)) for i, v in enumerate(rng.normal(size=3000).round(1))]
+    rows += [("g0", None), ("lonely", 2.5)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(6)
+    qs = [0.1, 0.5, 0.9]
+    small = sorted(exact_quantiles(df, ["g"], "x", qs, accuracy=50).collect())
+    shuffled = sorted(exact_quantiles(df, ["g"], "x", qs, accuracy=50, broadcast_rows=0).collect())
+    assert small == shuffled
+    for r in small:
+        vals = np.array([v for g, v in rows if g == r.g and v is not None])
+        assert r.q_0_5 == pytest.approx(np.quantile(vals, 0.5), rel=1e-12, abs=1e-12)
+
+
 def test_global_index_is_dense_and_ordered(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(7)
     out = profile.global_index(df, ["k"], "idx", spark).orderBy("k").collect()
