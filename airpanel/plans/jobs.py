@@ -241,7 +241,7 @@ def training_panel(spark: SparkSession, root: str, persist: bool = True) -> Data
 def training_samples(spark: SparkSession, root: str) -> DataFrame:
     """24-hour input windows with 8-hour targets and masks per sensor."""
     t = Tables(spark, root)
-    return dataset.make_samples(training_panel(spark, root, persist=False), t.city_periods)
+    return dataset.make_samples(training_panel(spark, root), t.city_periods)
 
 
 def sample_split(spark: SparkSession, root: str) -> DataFrame:
