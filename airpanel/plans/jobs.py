@@ -5,10 +5,19 @@ folder holding the raw tables (``sensor_readings.parquet``, ``site_list.parquet`
 and so on) and returns a lazy DataFrame with the job's result. The functions
 compose the operators of :mod:`airpanel.operators`; the end-to-end forecast
 run that also writes every stage lives in :mod:`airpanel.plans.forecast_run`.
+
+Jobs whose result is a stored table (clean readings, nodes, panels, mosaic,
+features, imputed panels, edges, scaler, coefficients, forecasts) take an
+optional ``out`` folder: the table is written below it, partitioned by city
+(or layer) with dynamic partition overwrite, so a rerun replaces only the
+cities it wrote, and the stored table is returned. Without ``out`` a fresh
+folder under ``spark.checkpoint.dir`` is used.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +32,40 @@ from airpanel.sources import io
 PANEL_COLUMNS = ["city", "node_id", "ts"]
 
 
+def _store(df: DataFrame, spark: SparkSession, out: str | None, layer: str, source: str,
+           partition_by: str | None = "city") -> DataFrame:
+    """Write ``df`` to ``out/layer/source`` (partitioned) and return the stored table."""
+    root = out or scratch_path(spark, "jobs")
+    if partition_by:
+        path = io.write_dataset(df, root, layer, source, partition_by)
+    else:
+        path = f"{root.rstrip('/')}/{layer}/{source}"
+        df.write.mode("overwrite").parquet(path)
+    # The declared schema also reads back a table with no rows (no files written).
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # ----------------------------------------------------------------- ingest
-def ingest_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
-    """One clean reading per device and second (latest delivery wins)."""
-    return readings.clean_readings(Tables(spark, root).sensor_readings)
+def ingest_sensor_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One clean reading per device and second (latest delivery wins), stored by city.
+
+    The result depends only on the raw rows, so a rerun after a stop writes
+    the same table and replaces only the cities it wrote.
+    """
+    return _store(readings.clean_readings(Tables(spark, root).sensor_readings), spark, out,
+                  "clean", "readings")
 
 
-def build_node_registry(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed sensor sites plus 32 virtual boundary nodes per city."""
-    return nodes.node_registry(Tables(spark, root).site_list)
+def build_node_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parsed sensor sites plus 32 virtual boundary nodes per city, stored by city.
+
+    Site rows that cannot be parsed or that conflict are written to
+    ``quarantine/site_list`` for correction by hand.
+    """
+    t = Tables(spark, root)
+    target = out or scratch_path(spark, "jobs")
+    _store(nodes.site_rejects(t.site_list), spark, target, "quarantine", "site_list")
+    return _store(nodes.node_registry(t.site_list), spark, target, "clean", "nodes")
 
 
 def site_list_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -55,27 +89,46 @@ def node_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- panels
-def sensor_hourly_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Dense hourly sensor panel with observation masks."""
-    t = Tables(spark, root)
+def _sensor_panel(t: Tables) -> DataFrame:
     return panel.sensor_panel(readings.clean_readings(t.sensor_readings), t.site_list, t.city_periods)
 
 
+def sensor_hourly_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Dense hourly sensor panel with observation masks, stored by city."""
+    return _store(_sensor_panel(Tables(spark, root)), spark, out, "panels", "sensor")
+
+
 def expand_weather_packets(spark: SparkSession, root: str) -> DataFrame:
     """Daily weather packets unpacked to one row per packet and hour."""
     return weather.expand_series(Tables(spark, root).weather_packets).drop("fetched_at")
 
 
-def weather_actual_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly observed weather per listed sensor, columns prefixed ``a_``."""
-    t = Tables(spark, root)
-    return weather.weather_panel(t.weather_packets, t.site_list, t.city_periods, "archive", "a_")
-
+def weather_actual_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly observed weather per listed sensor, columns prefixed ``a_``, stored by city.
 
-def weather_forecast_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly forecast weather per listed sensor, columns prefixed ``f_``."""
+    The panel is stored with the supplying packet id, from which the hours
+    without archive weather are counted per city and written to
+    ``checks/weather_coverage``; a city with such hours also raises a warning.
+    """
+    t = Tables(spark, root)
+    target = out or scratch_path(spark, "jobs")
+    full = weather.weather_panel(t.weather_packets, t.site_list, t.city_periods, "archive", "a_",
+                                 keep_packet=True)
+    stored = _store(full, spark, target, "panels", "weather_actual")
+    cov = _store(weather.check_coverage(stored), spark, target, "checks", "weather_coverage",
+                 partition_by=None)
+    gaps = cov.where(F.col("status") == "error").collect()
+    if gaps:
+        warnings.warn("hours without archive weather: " + ", ".join(
+            f"{r.city}={r.uncovered_hours}" for r in gaps))
+    return stored.drop("packet_id")
+
+
+def weather_forecast_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly forecast weather per listed sensor, columns prefixed ``f_``, stored by city."""
     t = Tables(spark, root)
-    return weather.weather_panel(t.weather_packets, t.site_list, t.city_periods, "forecast", "f_")
+    return _store(weather.weather_panel(t.weather_packets, t.site_list, t.city_periods, "forecast", "f_"),
+                  spark, out, "panels", "weather_forecast")
 
 
 def weather_coverage_check(spark: SparkSession, root: str) -> DataFrame:
@@ -90,22 +143,32 @@ def weather_coverage_check(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("status", F.lit("ok")).alias("status")))
 
 
-def flatten_pollution_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Regional pollution bodies parsed to one row per node and hour."""
-    return pollution.flatten_air_quality(Tables(spark, root).pollution_payloads)
+def flatten_pollution_payloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Regional pollution bodies parsed to one row per node and hour, stored by city.
 
+    Bodies that are not valid JSON are written with their request id to
+    ``quarantine/pollution_payloads`` for re-fetching.
+    """
+    t = Tables(spark, root)
+    target = out or scratch_path(spark, "jobs")
+    _store(pollution.quarantined_payloads(t.pollution_payloads), spark, target, "quarantine",
+           "pollution_payloads")
+    return _store(pollution.flatten_air_quality(t.pollution_payloads), spark, target, "clean", "pollution")
 
-def pollution_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly regional pollution per listed sensor, columns prefixed ``ow_``."""
+
+def pollution_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly regional pollution per listed sensor, columns prefixed ``ow_``, stored by city."""
     t = Tables(spark, root)
-    return pollution.pollution_panel(t.pollution_payloads, t.site_list, t.city_periods)
+    return _store(pollution.pollution_panel(t.pollution_payloads, t.site_list, t.city_periods),
+                  spark, out, "panels", "pollution")
 
 
 # ----------------------------------------------------------------- rasters
-def raster_mosaic(spark: SparkSession, root: str) -> DataFrame:
-    """Overlapping tiles merged: the lowest-rank valid value per cell."""
+def raster_mosaic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Overlapping tiles merged: the lowest-rank valid value per cell, stored by layer."""
     t = Tables(spark, root)
-    return raster.mosaic(t.raster_cells, t.raster_grids)
+    return _store(raster.mosaic(t.raster_cells, t.raster_grids), spark, out, "rasters", "mosaic",
+                  partition_by="layer")
 
 
 def project_nodes_mollweide(spark: SparkSession, root: str) -> DataFrame:
@@ -128,36 +191,44 @@ def building_buffer_sums(spark: SparkSession, root: str) -> DataFrame:
     return raster.buffer_sum(pts, raster.mosaic(t.raster_cells, t.raster_grids), t.raster_grids)
 
 
-def node_static_features(spark: SparkSession, root: str) -> DataFrame:
-    """Elevation and building sums at each node and within 500 m."""
+def node_static_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Elevation and building sums at each node and within 500 m, stored by city."""
     t = Tables(spark, root)
-    return raster.raster_features(nodes.node_registry(t.site_list),
-                                  raster.mosaic(t.raster_cells, t.raster_grids), t.raster_grids)
+    return _store(raster.raster_features(nodes.node_registry(t.site_list),
+                                         raster.mosaic(t.raster_cells, t.raster_grids), t.raster_grids),
+                  spark, out, "features", "static")
 
 
 # ----------------------------------------------------------------- merged panel
-def merged_panel(spark: SparkSession, root: str, check_unique: bool = False) -> DataFrame:
-    """The wide hourly table joining every source to the sensor panel.
+def merged_panel(spark: SparkSession, root: str, out: str | None = None,
+                 check_unique: bool = True) -> DataFrame:
+    """The wide hourly table joining every source to the sensor panel, stored by city.
 
     Each source is joined in its keyed form (one row per node and hour, or
-    per node), straight onto the one dense sensor panel, so no source builds
-    its own node-by-hour grid. Every source is keyed by construction (latest
-    fetch per key, or one row per node); ``check_unique`` re-verifies that at
-    the price of computing each source a second time.
+    per node) straight onto the one dense sensor panel, so no source builds
+    its own node-by-hour grid. The sources are stored first; the
+    repeated-key check then reads the stored tables, and the join reads the
+    same tables, so no source is computed twice. A repeated key stops the job.
     """
     t = Tables(spark, root)
-    clean = readings.clean_readings(t.sensor_readings)
-    base = panel.sensor_panel(clean, t.site_list, t.city_periods)
-    pol = pollution.hourly_pollution(t.pollution_payloads)
+    target = out or scratch_path(spark, "jobs")
+    base = _store(_sensor_panel(t), spark, target, "merge_sources", "sensor")
     registry = nodes.node_registry(t.site_list)
-    coords = registry.select("city", "node_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
-    act = weather.hourly_weather(t.weather_packets, "archive", "a_")
-    fc = weather.hourly_weather(t.weather_packets, "forecast", "f_")
-    static = raster.raster_features(registry, raster.mosaic(t.raster_cells, t.raster_grids), t.raster_grids)
-    hourly = ["city", "node_id", "ts"]
-    node = ["city", "node_id"]
-    return panel.merge_sources(base, [(pol, hourly), (coords, node), (act, hourly), (fc, hourly),
-                                      (static, node)], check_unique=check_unique)
+    built = {
+        "pollution": pollution.hourly_pollution(t.pollution_payloads),
+        "coordinates": registry.select("city", "node_id", F.col("lat").alias("latitude"),
+                                       F.col("lon").alias("longitude")),
+        "weather_actual": weather.hourly_weather(t.weather_packets, "archive", "a_"),
+        "weather_forecast": weather.hourly_weather(t.weather_packets, "forecast", "f_"),
+        "static": raster.raster_features(registry, raster.mosaic(t.raster_cells, t.raster_grids),
+                                         t.raster_grids),
+    }
+    hourly, node = ["city", "node_id", "ts"], ["city", "node_id"]
+    keys = {"pollution": hourly, "coordinates": node, "weather_actual": hourly,
+            "weather_forecast": hourly, "static": node}
+    sources = [(_store(df, spark, target, "merge_sources", name), keys[name]) for name, df in built.items()]
+    merged = panel.merge_sources(base, sources, check_unique=check_unique)
+    return _store(merged, spark, target, "panels", "merged")
 
 
 # ----------------------------------------------------------------- cleaning
@@ -188,24 +259,60 @@ def impute_pollution_panel(pol: DataFrame, periods: DataFrame) -> DataFrame:
     return filled.select("city", "node_id", "ts", *OW_FEATURES)
 
 
-def clean_and_impute_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Sensor panel with outliers nulled and every null filled by KNN."""
+def _null_report(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """Per city and column, nulls before and after imputation."""
+    def counts(df, stage):
+        return (df.groupBy("city").agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+                .unpivot(["city"], columns, "column_name", "nulls")
+                .withColumn("stage", F.lit(stage)))
+    both = counts(before, "before").unionByName(counts(after, "after"))
+    return (both.groupBy("city", "column_name").pivot("stage", ["before", "after"]).agg(F.first("nulls"))
+            .select("city", "column_name", F.col("before").alias("nulls_before"),
+                    F.col("after").alias("nulls_after")))
+
+
+def clean_and_impute_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sensor panel with outliers nulled and every null filled by KNN, stored by city.
+
+    Nulls per city and column before (after thresholding) and after the
+    imputation are written to ``checks/sensor_imputation_nulls``.
+    """
     t = Tables(spark, root)
-    sensor = panel.sensor_panel(readings.clean_readings(t.sensor_readings), t.site_list, t.city_periods)
-    return impute_sensor_panel(sensor, t.city_periods)
+    target = out or scratch_path(spark, "jobs")
+    sensor = _store(_sensor_panel(t), spark, target, "panels", "sensor")
+    filled = _store(impute_sensor_panel(sensor, t.city_periods), spark, target, "panels", "sensor_imputed")
+    _store(_null_report(null_above(sensor, LIMITS), filled, MEASURES), spark, target, "checks",
+           "sensor_imputation_nulls", partition_by=None)
+    return filled
+
 
+def impute_regional_pollution(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Regional pollution panel with gaps filled by KNN, stored by city.
 
-def impute_regional_pollution(spark: SparkSession, root: str) -> DataFrame:
-    """Regional pollution panel with gaps filled by KNN."""
+    Nulls before and after are written to ``checks/pollution_imputation_nulls``.
+    """
     t = Tables(spark, root)
-    return impute_pollution_panel(pollution.pollution_panel(t.pollution_payloads, t.site_list, t.city_periods),
-                                  t.city_periods)
+    target = out or scratch_path(spark, "jobs")
+    pol = _store(pollution.pollution_panel(t.pollution_payloads, t.site_list, t.city_periods),
+                 spark, target, "panels", "pollution")
+    filled = _store(impute_pollution_panel(pol, t.city_periods), spark, target, "panels", "pollution_imputed")
+    _store(_null_report(pol, filled, OW_FEATURES), spark, target, "checks", "pollution_imputation_nulls",
+           partition_by=None)
+    return filled
 
 
 # ----------------------------------------------------------------- graph
-def radius_graph(spark: SparkSession, root: str) -> DataFrame:
-    """Directed edges within 5 km between nodes of a city."""
-    return graph.radius_graph(nodes.node_registry(Tables(spark, root).site_list), 5.0)
+def radius_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Directed edges within 5 km between nodes of a city, stored by city.
+
+    A city whose nodes have no edge at all raises a warning.
+    """
+    registry = nodes.node_registry(Tables(spark, root).site_list)
+    edges = _store(graph.radius_graph(registry, 5.0), spark, out, "dataset", "edges")
+    lonely = [r.city for r in graph.cities_without_edges(registry, edges).collect()]
+    if lonely:
+        warnings.warn(f"cities without edges: {', '.join(sorted(lonely))}")
+    return edges
 
 
 def neighbor_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -225,8 +332,6 @@ def training_panel(spark: SparkSession, root: str, persist: bool = True) -> Data
     """
     t = Tables(spark, root)
     merged = merged_panel(spark, root)
-    if persist:
-        merged = materialize(merged, spark, "merged_panel")
     sensor_cols = [c for c in SENSOR_FEATURES]
     imputed_sensor = impute_sensor_panel(
         merged.select("city", "node_id", "ts", "date", "hour", *sensor_cols), t.city_periods)
@@ -249,10 +354,11 @@ def sample_split(spark: SparkSession, root: str) -> DataFrame:
     return dataset.split_samples(Tables(spark, root).city_periods)
 
 
-def robust_scaler_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Median and IQR per city and channel over training hours."""
+def robust_scaler_fit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Median and IQR per city and channel over training hours, saved for scoring and inverse scaling."""
     t = Tables(spark, root)
-    return dataset.fit_robust_scaler(training_panel(spark, root), t.city_periods)
+    return _store(dataset.fit_robust_scaler(training_panel(spark, root), t.city_periods), spark, out,
+                  "dataset", "scaler")
 
 
 def scaled_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -290,12 +396,22 @@ def fit_candidates(spark: SparkSession, root: str):
     return feats, coefs, val_scores
 
 
-def fit_forecaster(spark: SparkSession, root: str) -> DataFrame:
-    """Coefficients of the selected ridge strength per city, pollutant, horizon and feature."""
+def fit_forecaster(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Coefficients of the selected ridge strength per city, pollutant, horizon and feature.
+
+    The coefficient table is saved under ``model/coefficients`` and the
+    selected model's validation masked MAE per city, pollutant and horizon
+    under ``model/validation_mae``.
+    """
+    target = out or scratch_path(spark, "jobs")
     feats, coefs, val_scores = fit_candidates(spark, root)
-    best = forecast.select_best(val_scores)
-    return coefs.join(F.broadcast(best.select("city", "ridge")), ["city", "ridge"]) \
-        .select("city", "pollutant", "horizon", "feature", "coef", "ridge")
+    best = F.broadcast(forecast.select_best(val_scores).select("city", "ridge"))
+    chosen = _store(coefs.join(best, ["city", "ridge"])
+                    .select("city", "pollutant", "horizon", "feature", "coef", "ridge"),
+                    spark, target, "model", "coefficients")
+    val = forecast.score(feats.where(F.col("split") == "val"), chosen)
+    _store(forecast.masked_mae(val, ["city", "pollutant", "horizon"]), spark, target, "model", "validation_mae")
+    return chosen
 
 
 def select_best_model(spark: SparkSession, root: str) -> DataFrame:
@@ -304,12 +420,12 @@ def select_best_model(spark: SparkSession, root: str) -> DataFrame:
     return forecast.select_best(val_scores)
 
 
-def predict_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Every origin, sensor, horizon and pollutant scored with the selected model."""
+def predict_forecasts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every origin, sensor, horizon and pollutant scored with the selected model, stored by city."""
     feats, coefs, val_scores = fit_candidates(spark, root)
     best = F.broadcast(forecast.select_best(val_scores).select("city", "ridge"))
     chosen = coefs.join(best, ["city", "ridge"])
-    return forecast.score(feats, chosen).drop("ridge")
+    return _store(forecast.score(feats, chosen).drop("ridge"), spark, out, "model", "forecasts")
 
 
 def test_masked_mae(spark: SparkSession, root: str) -> DataFrame:
@@ -318,9 +434,13 @@ def test_masked_mae(spark: SparkSession, root: str) -> DataFrame:
     return forecast.masked_mae(pred.where(F.col("split") == "test"), ["city", "horizon", "pollutant"])
 
 
-def publish_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """The latest week of forecast origins as a wide table."""
-    return report.publish(predict_forecasts(spark, root))
+def publish_forecasts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The latest week of forecast origins as a wide table, stored by city.
+
+    Dynamic partition overwrite replaces earlier runs only for the cities written.
+    """
+    target = out or scratch_path(spark, "jobs")
+    return _store(report.publish(predict_forecasts(spark, root, target)), spark, target, "output", "published")
 
 
 # ----------------------------------------------------------------- reports on published forecasts
@@ -369,23 +489,23 @@ def mae_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_sensor_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor and day: valid PM2.5 hours, mean and worst risk level."""
-    return report.daily_sensor_summary(sensor_hourly_panel(spark, root))
+    return report.daily_sensor_summary(_sensor_panel(Tables(spark, root)))
 
 
 # ----------------------------------------------------------------- profiles
 def device_locations(spark: SparkSession, root: str) -> DataFrame:
     """Median and mean GPS position of each device."""
-    return profile.device_locations(ingest_sensor_readings(spark, root))
+    return profile.device_locations(readings.clean_readings(Tables(spark, root).sensor_readings))
 
 
 def location_drift_top(spark: SparkSession, root: str, k: int = 5, by: str = "std_lat") -> DataFrame:
     """The devices whose GPS fixes drift most."""
-    return profile.location_drift(ingest_sensor_readings(spark, root), by, k)
+    return profile.location_drift(readings.clean_readings(Tables(spark, root).sensor_readings), by, k)
 
 
 def coordinate_frequency(spark: SparkSession, root: str, digits: int = 4) -> DataFrame:
     """Count and share of each rounded position per device."""
-    return profile.coordinate_frequency(ingest_sensor_readings(spark, root), digits)
+    return profile.coordinate_frequency(readings.clean_readings(Tables(spark, root).sensor_readings), digits)
 
 
 def location_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -395,7 +515,7 @@ def location_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def extreme_fixes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Per device, the k lowest and k highest latitude fixes."""
-    return profile.extreme_fixes(ingest_sensor_readings(spark, root), k)
+    return profile.extreme_fixes(readings.clean_readings(Tables(spark, root).sensor_readings), k)
 
 
 def provider_point_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -426,7 +546,7 @@ def weather_feed_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Seconds since each device's previous reading."""
-    return profile.reading_gaps(ingest_sensor_readings(spark, root))
+    return profile.reading_gaps(readings.clean_readings(Tables(spark, root).sensor_readings))
 
 
 def gap_ecdf(spark: SparkSession, root: str) -> DataFrame:
@@ -441,7 +561,7 @@ def gap_regularity(spark: SparkSession, root: str, below: int = 3600) -> DataFra
 
 def readings_per_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Number of clean readings at each reading second."""
-    return profile.readings_per_timestamp(ingest_sensor_readings(spark, root))
+    return profile.readings_per_timestamp(readings.clean_readings(Tables(spark, root).sensor_readings))
 
 
 def distinct_devices_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -466,18 +586,21 @@ def devices_outside_city(spark: SparkSession, root: str, max_km: float = 50.0) -
 
 
 def missing_value_profile(spark: SparkSession, root: str, warn: float = 0.0, error: float = 1.0) -> DataFrame:
-    """Null share of every raw-feed column with flags."""
-    return profile.missing_profile(Tables(spark, root).sensor_readings, warn, error)
+    """Null share of every raw-feed column with flags; a column flagged ``error`` fails the job."""
+    prof = materialize(profile.missing_profile(Tables(spark, root).sensor_readings, warn, error),
+                       spark, "missing_profile")
+    profile.require_no_errors(prof)
+    return prof
 
 
 def hourly_outlier_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per city and pollutant, observed hourly means above the limit or below zero."""
-    return profile.hourly_outlier_counts(sensor_hourly_panel(spark, root), Tables(spark, root).city_periods)
+    return profile.hourly_outlier_counts(_sensor_panel(Tables(spark, root)), Tables(spark, root).city_periods)
 
 
 def sensor_uptime_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor and day, reporting hours and observed pollutants."""
-    return profile.sensor_uptime_daily(sensor_hourly_panel(spark, root))
+    return profile.sensor_uptime_daily(_sensor_panel(Tables(spark, root)))
 
 
 def correction_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -492,7 +615,7 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_pm25_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate PM2.5 quantiles per city for dashboards."""
-    return profile.approx_quantiles(ingest_sensor_readings(spark, root))
+    return profile.approx_quantiles(readings.clean_readings(Tables(spark, root).sensor_readings))
 
 
 def approx_distinct_fixes(spark: SparkSession, root: str) -> DataFrame:
@@ -502,14 +625,14 @@ def approx_distinct_fixes(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_readings(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """A reproducible sample of exactly n clean readings."""
-    clean = ingest_sensor_readings(spark, root)
+    clean = readings.clean_readings(Tables(spark, root).sensor_readings)
     return profile.sample_rows(clean, n, seed, ["city", "node_id", "ts"]).select(
         "city", "node_id", "ts", "id", "lat", "lon", *MEASURES)
 
 
 def sample_locations(spark: SparkSession, root: str, n: int = 5, seed: int = 42) -> DataFrame:
     """All readings of n reproducibly chosen positions."""
-    clean = ingest_sensor_readings(spark, root).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    clean = readings.clean_readings(Tables(spark, root).sensor_readings).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return profile.sample_groups(clean, ["lat", "lon"], n, seed).select(
         "city", "node_id", "ts", "id", "lat", "lon", "pm_25")
 
@@ -521,7 +644,7 @@ def city_dataset_load(spark: SparkSession, root: str, cities=None, store: str |
     """
     t = Tables(spark, root)
     target = store or scratch_path(spark, "store")
-    io.write_dataset(sensor_hourly_panel(spark, root), target, "clean", "sensor")
+    io.write_dataset(_sensor_panel(Tables(spark, root)), target, "clean", "sensor")
     if cities is None:
         cities = [r.city for r in t.city_periods.select("city").orderBy("city").limit(2).collect()]
     return io.read_dataset(spark, target, "clean", "sensor", cities).select(
