@@ -32,9 +32,9 @@ class PieceVocabulary(Lookup):
         super().__init__(pieces, byte_ids)
         self.pieces, self.byte_ids = pieces, byte_ids
         self.longest = max(map(len, pieces), default=1)
-        self.reach: dict[str, int] = {}
-        for piece in pieces:
-            self.reach[piece[0]] = max(len(piece), self.reach.get(piece[0], 0))
+        # Every beginning of a piece; those that are pieces themselves have a score and ids.
+        self.steps: dict[str, tuple[float, tuple[int]] | None] = {p[:n]: None for p in pieces for n in range(1, len(p))}
+        self.steps |= {p: (score, (i,)) for p, (i, score) in pieces.items()}
         self.unknown = min((s for _, s in pieces.values()), default=0.0) - UNKNOWN_PENALTY
         # All paths meet before a word's first space, unless a piece runs across such a place.
         across = any(re.search("[^ ] ", p) for p in pieces)
@@ -58,15 +58,19 @@ class PieceVocabulary(Lookup):
         scored: list = [(0.0, 0, ())] + [None] * self.longest  # [k]: best score, start and ids of the piece that ends at settled + k
         for at in range(len(text)):
             here = scored[at - settled][0]
-            found = False
-            for size in range(1, min(self.reach.get(text[at], 0), len(text) - at) + 1):
-                piece = self.pieces.get(text[at:at + size])
+            for end in range(at + 1, len(text) + 1):
+                piece = self.steps.get(text[at:end], False)
+                if piece is False:
+                    break
                 if piece:
-                    found |= size == 1
-                    self._offer(scored, at + size - settled, here + piece[1], at, (piece[0],))
-            if not found:
-                spelled = tuple(self.byte_ids[b] for b in text[at].encode("utf-8", "replace"))
-                self._offer(scored, at + 1 - settled, here + self.unknown, at, spelled)
+                    total, best = here + piece[0], scored[end - settled]
+                    if best is None or total > best[0]:
+                        scored[end - settled] = (total, at, piece[1])
+            if text[at] not in self.pieces:
+                total, best = here + self.unknown, scored[at + 1 - settled]
+                if best is None or total > best[0]:
+                    spelled = tuple(self.byte_ids[b] for b in text[at].encode("utf-8", "replace"))
+                    scored[at + 1 - settled] = (total, at, spelled)
             if at - settled >= 4 * self.longest:
                 meet = self._meeting(scored, settled, at + 1)
                 if meet > settled:
@@ -76,11 +80,6 @@ class PieceVocabulary(Lookup):
             scored.append(None)
         return ids + self._trace(scored, settled, len(text))
 
-    @staticmethod
-    def _offer(scored: list, place: int, score: float, start: int, ids: tuple[int, ...]) -> None:
-        if scored[place] is None or score > scored[place][0]:
-            scored[place] = (score, start, ids)
-
     @staticmethod
     def _meeting(scored: list, settled: int, end: int) -> int:
         """The last boundary that the paths to every place from ``end`` on share."""
