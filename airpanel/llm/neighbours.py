@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 FIT_ROWS = 50_000  # vectors that the trees' planes are fitted on; every vector is indexed
 TREES, LEAF = 12, 32  # leaf: vectors of the sample
-REACH = 1_500  # vectors of the sample that a search visits, counted over all trees
+REACH = 24_000  # entries that a search visits in the sample, counted over all trees
 
 
 @dataclass
