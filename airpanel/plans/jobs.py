@@ -652,6 +652,10 @@ def city_dataset_load(spark: SparkSession, root: str, cities=None, store: str |
 
 
 # ----------------------------------------------------------------- streams
+#: A pattern for the feed's exact name: file streams take a pattern for a single file and a folder alike.
+FEED = "sensor_readings.parque[t]"
+
+
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     base = scratch_path(spark, name)
     return f"{base}/table", f"{base}/checkpoint"
@@ -661,7 +665,7 @@ def streaming_hourly_means(spark: SparkSession, root: str) -> DataFrame:
     """Hourly means per device maintained from the feed read as a stream."""
     from airpanel.streaming import feed as stream
     out, ckpt = _stream_paths(spark, "stream_hourly")
-    src = stream.read_feed_stream(spark, root, "sensor_readings.parquet")
+    src = stream.read_feed_stream(spark, f"{root}/{FEED}")
     return stream.streaming_hourly_means(spark, src, out, ckpt)
 
 
@@ -669,7 +673,7 @@ def streaming_pm25_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Device-hours whose PM2.5 mean is Poor or worse, from the feed as a stream."""
     from airpanel.streaming import feed as stream
     out, ckpt = _stream_paths(spark, "stream_alerts")
-    src = stream.read_feed_stream(spark, root, "sensor_readings.parquet")
+    src = stream.read_feed_stream(spark, f"{root}/{FEED}")
     return stream.streaming_pm25_alerts(spark, src, out, ckpt)
 
 
@@ -677,7 +681,7 @@ def streaming_late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per city and day, readings that arrived late, from the feed as a stream."""
     from airpanel.streaming import feed as stream
     out, ckpt = _stream_paths(spark, "stream_late")
-    src = stream.read_feed_stream(spark, root, "sensor_readings.parquet")
+    src = stream.read_feed_stream(spark, f"{root}/{FEED}")
     return stream.streaming_late_arrival_profile(spark, src, out, ckpt)
 
 
