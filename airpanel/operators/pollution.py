@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airpanel.functions.timecols import with_date_hour
+from airpanel.functions.timecols import epoch_to_ntz, with_date_hour
 from airpanel.operators.panel import PANEL_KEYS, align_to_panel, base_panel, site_nodes
 from airpanel.operators.readings import latest_per_key
 
@@ -22,18 +22,27 @@ PAYLOAD_SCHEMA = T.StructType([
             [T.StructField(c, T.DoubleType()) for c in COMPONENTS])),
         T.StructField("dt", T.LongType()),
     ]))),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
+ENVELOPE_SCHEMA = T.StructType([T.StructField("documents", T.ArrayType(PAYLOAD_SCHEMA)),
+                                T.StructField("closed", T.BooleanType()),
+                                T.StructField("_corrupt_record", T.StringType())])
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Parse each body; ``valid`` is false for text that is not one whole JSON object."""
-    parsed = F.from_json(F.col("body"), PAYLOAD_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    return (payloads.withColumn("_doc", parsed)
-            .withColumn("valid", F.col("_doc").isNotNull()
-                        & F.col("_doc._corrupt_record").isNull()
-                        & F.rtrim(F.col("body")).endswith("}")))
+    """Parse each body; ``valid`` is false for text that is not one whole JSON object.
+
+    The parser stops after a complete value and would overlook what follows. So the body is read
+    as the only element of a list inside another object, whose last field must be reached.
+    """
+    envelope = F.concat(F.lit('{"documents":['), F.col("body"), F.lit('],"closed":true}'))
+    parsed = F.from_json(envelope, ENVELOPE_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+        "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+    valid = (F.col("_all._corrupt_record").isNull() & F.col("_all.closed")
+             & (F.size("_all.documents") == 1) & F.get("_all.documents", F.lit(0)).isNotNull())
+    return (payloads.withColumn("_all", parsed)
+            .withColumns({"_doc": F.get("_all.documents", F.lit(0)), "valid": F.coalesce(valid, F.lit(False))})
+            .drop("_all"))
 
 
 def quarantined_payloads(payloads: DataFrame) -> DataFrame:
@@ -51,7 +60,7 @@ def flatten_air_quality(payloads: DataFrame) -> DataFrame:
                        F.explode("_doc.list").alias("e")))
     flat = entries.select(
         "city", "node_id",
-        F.timestamp_seconds(F.col("e.dt")).cast("timestamp_ntz").alias("ts"),
+        epoch_to_ntz(F.col("e.dt")).alias("ts"),
         "request_id", "lat", "lon", F.col("e.main.aqi").alias("aqi"),
         *[F.col(f"e.components.{c}").alias(c) for c in COMPONENTS], "fetched_at")
     return latest_per_key(flat, PANEL_KEYS, ["fetched_at", "request_id"]).drop("fetched_at")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from airpanel.functions.geo import haversine_km
 from airpanel.functions.rules import LIMITS, POLLUTANTS
+from airpanel.functions.timecols import ntz_to_epoch
 from airpanel.operators.stats import exact_quantiles
 from airpanel.session import broadcast_if_small
 
@@ -139,7 +140,7 @@ def reading_gaps(clean: DataFrame) -> DataFrame:
     days = days.withColumn("_prev_day_last", F.lag("_last").over(dw)).drop("_last")
     df = df.join(days, ["city", "node_id", "_day"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
-    gap = (F.unix_seconds(F.col("ts").cast("timestamp")) - F.unix_seconds(prev.cast("timestamp")))
+    gap = ntz_to_epoch(F.col("ts")) - ntz_to_epoch(prev)
     return df.select("city", "node_id", "ts", "id", gap.cast("bigint").alias("gap_s"),
                      (gap / 60.0).alias("gap_min"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airpanel.functions.timecols import with_date_hour
+from airpanel.functions.timecols import epoch_to_ntz, with_date_hour
 from airpanel.operators.panel import PANEL_KEYS, align_to_panel, base_panel, site_nodes
 from airpanel.operators.readings import latest_per_key
 from airpanel.sources.tables import WEATHER_VARIABLES
@@ -25,7 +25,7 @@ def expand_series(packets: DataFrame, variables=WEATHER_VARIABLES) -> DataFrame:
     for v in variables:
         e = F.try_element_at(F.col(v), (F.col("_i") + 1).cast("int"))
         values[v] = F.when(~F.isnan(e), e)
-    ts = F.timestamp_seconds(F.col("start_s") + F.col("_i") * F.col("step_s")).cast("timestamp_ntz")
+    ts = epoch_to_ntz(F.col("start_s") + F.col("_i") * F.col("step_s"))
     return exploded.select(
         "packet_id", "feed", "city", F.col("node").alias("node_id"), ts.alias("ts"),
         *[values[v].alias(v) for v in variables],

@@ -11,14 +11,19 @@ from pyspark.sql import types as T
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
              header: bool = True, columns: Sequence[str] | None = None,
-             limit: int | None = None) -> DataFrame:
+             limit: int | None = None, multi_line: bool = True) -> DataFrame:
     """Typed CSV scan; a field holding a single blank reads as null.
 
+    Quoted fields may hold line breaks and doubled quotes. Files are then read
+    whole by one task each; for large files whose fields hold no line breaks,
+    ``multi_line=False`` lets Spark split them.
+
     ``columns`` keeps a subset (pruned at the scan) and ``limit`` gives a
     preview of the first rows.
     """
     df = (spark.read.schema(schema).option("sep", sep).option("header", header)
-          .option("nullValue", " ").option("emptyValue", None).csv(path))
+          .option("nullValue", " ").option("emptyValue", None)
+          .option("multiLine", multi_line).option("escape", '"').csv(path))
     if columns:
         df = df.select(*columns)
     if limit is not None:
@@ -46,9 +51,13 @@ def read_dataset(spark: SparkSession, root: str, layer: str, source: str,
     """Scan the stored table ``root/layer/source``, partitioned by ``city``.
 
     With ``cities`` only their partitions are listed and read (partition
-    pruning); a city that has no partition contributes no rows.
+    pruning); a city that has no partition contributes no rows. City names
+    stay text, also where they look like numbers or dates.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{layer}/{source}")
+    path = f"{root.rstrip('/')}/{layer}/{source}"
+    found = spark.read.parquet(path).schema
+    df = spark.read.schema(T.StructType([
+        T.StructField("city", T.StringType()) if f.name == "city" else f for f in found])).parquet(path)
     if cities is not None:
         df = df.where(F.col("city").isin(list(cities)))
     return df
@@ -76,7 +85,8 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType,
 def write_csv(df: DataFrame, path: str) -> str:
     """Write a CSV folder with a header line, replacing earlier content."""
     (df.write.mode("overwrite").option("header", True).option("sep", ",")
-     .option("nullValue", "").option("emptyValue", '""').csv(path))
+     .option("nullValue", "").option("emptyValue", '""').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
