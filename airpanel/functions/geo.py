@@ -16,7 +16,7 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
 
     Uses ``2R atan2(sqrt(h), sqrt(1-h))`` with the haversine term ``h``
     clamped to [0, 1], which keeps the result defined for antipodes and for
-    rounding noise on identical points.
+    rounding noise on identical points. A missing coordinate gives null.
     """
     p1, p2 = F.radians(F.col(lat1) if isinstance(lat1, str) else lat1), \
         F.radians(F.col(lat2) if isinstance(lat2, str) else lat2)
@@ -24,7 +24,7 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     l2 = F.radians(F.col(lon2) if isinstance(lon2, str) else lon2)
     h = (F.pow(F.sin((p2 - p1) / 2), 2)
          + F.cos(p1) * F.cos(p2) * F.pow(F.sin((l2 - l1) / 2), 2))
-    h = F.least(F.greatest(h, F.lit(0.0)), F.lit(1.0))
+    h = F.when(h.isNotNull(), F.least(F.greatest(h, F.lit(0.0)), F.lit(1.0)))
     return F.lit(2 * radius_km) * F.atan2(F.sqrt(h), F.sqrt(F.lit(1.0) - h))
 
 
