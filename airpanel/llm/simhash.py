@@ -145,7 +145,8 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int,
     keyed = _keyed(distinct).checkpoint()
 
     ends = keyed.groupBy("key").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high")
-    ended = keyed.select("key", "fingerprint").join(ends, "key")
+    near_end = " or ".join(f"fingerprint <> {end} and bit_count(fingerprint ^ {end}) <= {max_bits}" for end in ("low", "high"))
+    ended = keyed.select("key", "fingerprint").join(ends, (keyed["key"] == ends["key"]) & F.expr(near_end))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     links = ended.select(F.col("fingerprint").alias("a"), F.explode(F.array("low", "high")).alias("b")).where(
         "a <> b").where(apart).distinct().checkpoint()
