@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MASKS = ("11101110111", "1101100011101", "111010010100111")  # 1: the token counts; 0: any token will do
+# 1: the token counts; 0: any token will do. A stretch of five or more tokens of which four fifths agree has five in
+# a row with at most one that differs, and these hold a hit of one of the first four masks. The others are for items
+# of just their length.
+MASKS = ("1111", "11101", "11011", "10111", "111", "11", "1")
 SHARE = 0.8  # of equal tokens in an overlap
 LENGTH = 13  # tokens in an overlap, or the whole passage, if shorter
 FILTER_BITS = 1 << 24
@@ -36,11 +39,17 @@ def token_numbers(text: str | None, known: _TokenNumbers) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, WORD.findall((text or "").lower())), np.uint64)
 
 
-def seed_hashes(tokens: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask, a hash at every start of a window, taken over the positions that count."""
-    for number, mask in enumerate(MASKS, 1):
+def item_masks(count: int) -> list[int]:
+    """The places in ``MASKS`` of those that find an item of ``count`` tokens."""
+    return [n for n, mask in enumerate(MASKS) if len(mask) == count or len(mask) >= 4 and len(mask) <= count]
+
+
+def seed_hashes(tokens: np.ndarray, masks: list[int]) -> Iterator[np.ndarray]:
+    """For each of these ``MASKS``, a hash at every start of a window, taken over the positions that count."""
+    for number in masks:
+        mask = MASKS[number]
         count = max(0, len(tokens) - len(mask) + 1)
-        hashes = np.full(count, number, np.uint64)
+        hashes = np.full(count, number + 1, np.uint64)
         for place in (i for i, m in enumerate(mask) if m == "1"):
             hashes = (hashes ^ tokens[place:place + count]) * np.uint64(0x9E3779B97F4A7C15)
             hashes ^= hashes >> np.uint64(29)
@@ -75,12 +84,15 @@ def _item_seeds(texts: DataFrame) -> DataFrame:
         known = _TokenNumbers()
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for hashes in seed_hashes(token_numbers(text, known)):
+                tokens = token_numbers(text, known)
+                masks = item_masks(len(tokens))
+                for mask, hashes in zip(masks, seed_hashes(tokens, masks)):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(hashes), key, np.int64)), pa.array(np.arange(len(hashes), dtype=np.int32)),
-                         pa.array(hashes.view(np.int64))], names=["key", "item_at", "seed"])
+                        [pa.array(np.full(len(hashes), key, np.int64)), pa.array(np.full(len(hashes), mask, np.int32)),
+                         pa.array(np.arange(len(hashes), dtype=np.int32)), pa.array(hashes.view(np.int64))],
+                        names=["key", "mask", "item_at", "seed"])
 
-    return texts.mapInArrow(seeded, "key bigint, item_at int, seed bigint")
+    return texts.mapInArrow(seeded, "key bigint, mask int, item_at int, seed bigint")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -94,7 +106,7 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def _regions(docs: DataFrame, bloom: np.ndarray) -> DataFrame:
+def _regions(docs: DataFrame, bloom: np.ndarray, masks: list[int]) -> DataFrame:
     """Stretches of each text around seeds that pass the filter: their tokens, and the seeds with their places."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _TokenNumbers()
@@ -102,8 +114,8 @@ def _regions(docs: DataFrame, bloom: np.ndarray) -> DataFrame:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 tokens = token_numbers(text, known)
-                at, seeds = [], []
-                for hashes in seed_hashes(tokens):
+                at, seeds = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+                for hashes in seed_hashes(tokens, masks):
                     a, b = _filter_slots(hashes)
                     hit = np.nonzero(bloom[a >> np.uint64(3)] >> (a & np.uint64(7)).astype(np.uint8) & 1)[0]
                     b = b[hit]
@@ -131,20 +143,21 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                        item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Passages of ``items`` that occur in ``docs``: ``id_col``, ``item_col`` and ``shared_words``.
 
-    Every window of a text is hashed under fixed masks that ignore some of its words, and joined
-    to the items' hashes. Around each hit, the item is laid along the text: a stretch of at least
+    Every window of a text is hashed under fixed masks that may ignore one of its words, and joined
+    to the items' hashes, so that every stretch that counts has a hit. Around each hit, the item is laid along the text: a stretch of at least
     ``LENGTH`` words (or the whole item) counts if a share of ``SHARE`` of its words agree. There is one
     row per document and item, with the most words shared.
 
-    Texts far longer than memory aside, whole texts are searched. Items shorter than the shortest
-    mask (11 words) and null or empty texts match nothing. Items with equal texts are each reported;
+    Texts far longer than memory aside, whole texts are searched. Items of fewer than five words match
+    only word for word; null texts and those without words match nothing. Items with equal texts are each reported;
     repeated rows of documents give one result; null ids are kept. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
     items = items.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text"))
     texts = items.select(F.xxhash64("text").alias("key"), "text").where("text is not null").distinct()
     seeds = _item_seeds(texts).checkpoint()
-    regions = _regions(docs, _seed_filter(seeds)).withColumn("region", F.xxhash64("tokens")).checkpoint()
+    masks = sorted(r.mask for r in seeds.select("mask").distinct().collect())
+    regions = _regions(docs, _seed_filter(seeds), masks).withColumn("region", F.xxhash64("tokens")).checkpoint()
 
     distinct = regions.groupBy("region").agg(F.first(F.struct("tokens", "places", "seeds")).alias("one")).select("region", "one.*")
     hits = distinct.select("region", F.explode(F.arrays_zip("places", "seeds")).alias("hit")).select(
