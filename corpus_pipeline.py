@@ -11,7 +11,7 @@ from airpanel.llm.pieces import encode_texts
 from airpanel.llm.quality import fit_quality, quality_scores
 from airpanel.llm.queries import piece_vocabulary
 from airpanel.llm.simhash import near_duplicates
-from airpanel.session import scratch_path
+from airpanel.session import materialize, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +26,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs, 4, 4).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat an id count as one document, of which one row is compared and may stay. Rows with a
+    null id are documents of their own; one stays if no document with an id is in its group.
+    """
+    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()), spark, "numbered_documents")
+    repeated = materialize(rows.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(
+        F.min("row").alias("first"), F.count("*").alias("rows")).where("rows > 1"), spark, "repeated_ids")
+    once = rows.join(repeated, F.expr("doc_id = id and row <> first"), "left_anti")
+    groups = near_duplicates(once, 4, 4, "row").join(rows.select("row", "doc_id"), "row")
+    kept = groups.groupBy("component_id").agg(F.min(F.expr("struct(doc_id is null, doc_id, row)")).alias("kept")).select("kept.row")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

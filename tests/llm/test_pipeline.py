@@ -10,3 +10,12 @@ def test_run(spark, data_dir):
     assert result.columns == [*docs.columns, "piece_ids"]
     assert 0.4 * docs.count() < result.count() < docs.count()
     assert result.select("doc_id").distinct().count() == result.count()
+
+
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcde")
+    rows = [(None, a), (None, b), (None, b), (3, c), (3, c), (None, c), (5, c), (6, d), (6, d), (7, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(None, a), (None, b), (3, c), (6, d), (7, e)]
