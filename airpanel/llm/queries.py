@@ -14,6 +14,7 @@ from airpanel.llm.pieces import PieceVocabulary, decode_ids, encode_texts
 from airpanel.llm.quality import fit_quality, quality_scores
 from airpanel.llm.shard import hilbert_shards
 from airpanel.llm.simhash import near_duplicates
+from airpanel.llm.substrings import without_repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +70,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_scores(docs.select("doc_id", "text"), rules).select(
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left once passages of 35 or more words that occur elsewhere are gone."""
+    return without_repeated_passages(_table(spark, folder, "documents"), 35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
