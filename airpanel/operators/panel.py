@@ -76,26 +76,20 @@ def sensor_panel(clean: DataFrame, site_list: DataFrame, periods: DataFrame) ->
         "m_sensor_reading")
 
 
-def filter_period(df: DataFrame, periods: DataFrame, ts: str = "ts") -> DataFrame:
-    """Keep rows with ``period_start <= ts < period_end`` of their city."""
-    p = periods.select("city", F.col("period_start").cast("timestamp_ntz").alias("_s"),
-                       F.col("period_end").cast("timestamp_ntz").alias("_e"))
-    return (df.join(F.broadcast(p), "city")
-            .where((F.col(ts) >= F.col("_s")) & (F.col(ts) < F.col("_e"))).drop("_s", "_e"))
+def between(df: DataFrame, start=None, end=None, ts: str = "ts", date: str | None = None) -> DataFrame:
+    """Keep rows with ``start <= ts < end``; a missing bound does not limit.
 
-
-def namespace_source(df: DataFrame, prefix: str, columns: Sequence[str],
-                     keys: Sequence[str] = PANEL_KEYS, node_key: str = "node_id") -> DataFrame:
-    """Keep keys and listed columns, renaming the node key and prefixing measures."""
-    out = [F.col(node_key).alias("node_id") if k == "node_id" else F.col(k) for k in keys]
-    return df.select(*out, *[F.col(c).alias(f"{prefix}{c}") for c in columns])
-
-
-def assert_unique(df: DataFrame, keys: Sequence[str], name: str) -> None:
-    """Raise when ``df`` holds a repeated key; the check is one aggregation."""
-    dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"{name}: repeated key {dup[0].asDict()}")
+    ``date``, the column with the day of ``ts``, is compared as well if given: readers of stored files skip
+    by dates, but not by timestamps without zone.
+    """
+    for bound, inside in ((start, F.col(ts).__ge__), (end, F.col(ts).__lt__)):
+        if bound is not None:
+            df = df.where(inside(F.lit(bound).cast("timestamp_ntz")))
+    if date and start is not None:
+        df = df.where(F.col(date) >= F.lit(start).cast("timestamp_ntz").cast("date"))
+    if date and end is not None:
+        df = df.where(F.col(date) <= F.lit(end).cast("timestamp_ntz").cast("date"))
+    return df
 
 
 def repeated_keys(sources: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -130,11 +124,10 @@ def merge_sources(base: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[s
     return out
 
 
-def sort_panel(df: DataFrame, major: str = "time", partitions: int | None = None) -> DataFrame:
-    """Node-major or time-major order for output files (range partitioned)."""
-    order = ["city", "ts", "node_id"] if major == "time" else ["city", "node_id", "ts"]
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    return ranged.sortWithinPartitions(*order)
+def sort_panel(df: DataFrame) -> DataFrame:
+    """Order a panel by city, hour and node, so that files written from it each hold a stretch of hours."""
+    order = ["city", "ts", "node_id"]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:

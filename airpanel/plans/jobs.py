@@ -324,23 +324,42 @@ def neighbor_mean(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- training data
-def training_panel(spark: SparkSession, root: str, persist: bool = True) -> DataFrame:
-    """Merged panel with imputed sensor measures and imputed ``ow_`` columns.
+def training_panel(spark: SparkSession, root: str, out: str | None = None, start=None, end=None) -> DataFrame:
+    """Merged panel with imputed sensor measures and imputed ``ow_`` columns, stored by city in time order.
 
-    With ``persist`` it is written once to the checkpoint folder, since the
-    scaler, the samples and the model all read it.
+    ``start`` and ``end`` bound the returned hours (``start <= ts < end``); files outside them are not read.
+    Nulls left per city and column are written to ``checks/training_panel_nulls``.
     """
     t = Tables(spark, root)
-    merged = merged_panel(spark, root)
-    sensor_cols = [c for c in SENSOR_FEATURES]
+    target = out or scratch_path(spark, "jobs")
+    merged = merged_panel(spark, root, target)
     imputed_sensor = impute_sensor_panel(
-        merged.select("city", "node_id", "ts", "date", "hour", *sensor_cols), t.city_periods)
+        merged.select("city", "node_id", "ts", "date", "hour", *SENSOR_FEATURES), t.city_periods)
     imputed_ow = impute_pollution_panel(
         merged.select("city", "node_id", "ts", "date", "hour", *OW_FEATURES), t.city_periods)
-    rest = merged.drop(*sensor_cols, *OW_FEATURES)
-    out = (rest.join(imputed_sensor, PANEL_COLUMNS).join(imputed_ow, PANEL_COLUMNS)
-           .select(*merged.columns))
-    return materialize(out, spark, "training_panel") if persist else out
+    filled = (merged.drop(*SENSOR_FEATURES, *OW_FEATURES).join(imputed_sensor, PANEL_COLUMNS)
+              .join(imputed_ow, PANEL_COLUMNS).select(*merged.columns))
+    stored = _store(panel.sort_panel(filled), spark, target, "dataset", "training_panel")
+    columns = [c for c in stored.columns if c not in PANEL_COLUMNS]
+    nulls = stored.groupBy("city").agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    _store(nulls.unpivot(["city"], columns, "column_name", "nulls"), spark, target, "checks", "training_panel_nulls",
+           partition_by=None)
+    return panel.between(stored, start, end, date="date")
+
+
+def graph_dataset_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The training panel as one row of node-ordered arrays per city and hour, for graph models.
+
+    Stored by city under ``dataset/graph_hours``, with the edges by node position under ``dataset/graph_edges``.
+    A node that lacks an hour, or has one twice, stops the job before either is written.
+    """
+    periods = Tables(spark, root).city_periods
+    target = out or scratch_path(spark, "jobs")
+    tp = training_panel(spark, root, target)
+    dataset.require_every_hour(tp, periods)
+    positions = nodes.node_index(tp.select("city", "node_id").distinct())
+    _store(graph.edges_by_position(radius_graph(spark, root, target), positions), spark, target, "dataset", "graph_edges")
+    return _store(dataset.graph_hours(tp, periods), spark, target, "dataset", "graph_hours")
 
 
 def training_samples(spark: SparkSession, root: str) -> DataFrame:
