@@ -17,6 +17,7 @@ folder under ``spark.checkpoint.dir`` is used.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from airpanel.functions.geo import haversine_km
 from airpanel.functions.rules import LIMITS, MEASURES, POLLUTANTS, null_above
 from airpanel.operators import (dataset, forecast, graph, impute, nodes, panel, pollution, profile,
                                 raster, readings, report, weather)
-from airpanel.sources.tables import WEATHER_VARIABLES, Tables
+from airpanel.sources.tables import SENSOR_READINGS, WEATHER_VARIABLES, Tables
 from airpanel.session import materialize, scratch_path
 from airpanel.sources import io
 
@@ -56,6 +57,15 @@ def ingest_sensor_readings(spark: SparkSession, root: str, out: str | None = Non
                   "clean", "readings")
 
 
+def load_landed_exports(spark: SparkSession, folder: str, tokens: Sequence[str] = (), start=None, end=None) -> DataFrame:
+    """The raw readings in CSV exports landed under ``folder``, in the columns of ``sensor_readings``.
+
+    Only files whose names hold every token are read, such as a city and a month. Rows are kept where
+    ``start <= data_created_time < end``, repeated ones as often as they occur.
+    """
+    return panel.between(io.read_landed_csv(spark, folder, SENSOR_READINGS, tokens), start, end, "data_created_time")
+
+
 def build_node_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parsed sensor sites plus 32 virtual boundary nodes per city, stored by city.
 

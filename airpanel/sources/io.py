@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, sep: str = ",",
              header: bool = True, columns: Sequence[str] | None = None,
-             limit: int | None = None, multi_line: bool = True) -> DataFrame:
-    """Typed CSV scan; a field holding a single blank reads as null.
+             limit: int | None = None, multi_line: bool = True, null: str = " ",
+             line_end: str | None = None) -> DataFrame:
+    """Typed CSV scan; a field that holds ``null`` alone, by default a single blank, reads as null.
 
     Quoted fields may hold line breaks and doubled quotes. Files are then read
     whole by one task each; for large files whose fields hold no line breaks,
     ``multi_line=False`` lets Spark split them.
 
     ``columns`` keeps a subset (pruned at the scan) and ``limit`` gives a
-    preview of the first rows.
+    preview of the first rows. With ``line_end`` given, other line breaks in quoted
+    fields stay as they are.
     """
-    df = (spark.read.schema(schema).option("sep", sep).option("header", header)
-          .option("nullValue", " ").option("emptyValue", None)
+    reader = spark.read.option("lineSep", line_end) if line_end else spark.read
+    df = (reader.schema(schema).option("sep", sep).option("header", header)
+          .option("nullValue", null).option("emptyValue", None)
           .option("multiLine", multi_line).option("escape", '"').csv(path))
     if columns:
         df = df.select(*columns)
@@ -31,19 +35,60 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     return df
 
 
-def read_matching(spark: SparkSession, directory: str, tokens: Sequence[str],
-                  schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read as one table every file under ``directory`` whose name holds all tokens.
-
-    No tokens means all files. The file-name test runs on the hidden
-    ``_metadata.file_name`` column, so the whole directory is listed once and
-    unmatched files are never decoded past their metadata.
+def matching_files(spark: SparkSession, folder: str, tokens: Sequence[str] = ()) -> list[str]:
+    """Paths of the files under ``folder`` whose names hold every token (case-sensitive); hidden files don't count."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while listed.hasNext():
+        file = listed.next().getPath()
+        if not file.getName().startswith(("_", ".")) and all(t in file.getName() for t in tokens):
+            found.append(file.toString())
+    return sorted(found)
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, with a carriage return if lines end in one."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        lines = jvm.java.util.Scanner(stream, "UTF-8").useDelimiter("\n")
+        return lines.next().removeprefix("\ufeff") if lines.hasNext() else ""
+    finally:
+        stream.close()
+
+
+def read_landed_csv(spark: SparkSession, folder: str, schema: T.StructType, tokens: Sequence[str] = (),
+                    sep: str = ",") -> DataFrame:
+    """One typed table of the CSV files under ``folder`` whose names hold every token.
+
+    Other files are never opened. Columns are matched by the names in each file's header: their order is free,
+    those that a file lacks are null, and unknown ones are left out. Files with equal headers are read by one
+    scan. Numbers and times that are blank, NaN or unreadable are null; text keeps its blanks, quotes and
+    line breaks. No matching file gives an empty table.
     """
-    df = spark.read.schema(schema).format(fmt).load(directory)
-    cond = F.lit(True)
-    for token in tokens:
-        cond = cond & F.col("_metadata.file_name").contains(token)
-    return df.where(cond)
+    headers: dict[str, list[str]] = {}
+    for path in matching_files(spark, folder, tokens):
+        headers.setdefault(_first_line(spark, path), []).append(path)
+    frames = []
+    for line, paths in sorted(headers.items()):
+        names = next(csv.reader([line.rstrip("\r")], delimiter=sep), [])
+        # A name that the schema lacks, or that occurs again, still takes its place in the line.
+        places = {n: f"c{i}" for i, n in reversed(list(enumerate(names))) if n in schema.names}
+        fields = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
+        if places:
+            rows = read_csv(spark, paths, fields, sep, null="", line_end="\r\n" if line.endswith("\r") else "\n")
+            frames.append(rows.select(*[_typed(F.col(places[f.name]), f.dataType).alias(f.name) for f in schema if f.name in places]))
+    return union_batches(frames, schema, spark)
+
+
+def _typed(text: F.Column, kind: T.DataType) -> F.Column:
+    """CSV text as a value of ``kind``; what can't be read, and NaN, is null."""
+    if isinstance(kind, T.StringType):
+        return text
+    value = F.trim(text).try_cast(kind)
+    return F.when(~F.isnan(value), value) if isinstance(kind, (T.DoubleType, T.FloatType)) else value
 
 
 def read_dataset(spark: SparkSession, root: str, layer: str, source: str,
