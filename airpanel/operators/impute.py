@@ -7,15 +7,17 @@ the distance between two rows is ``sqrt(F / P * sum (a - b)^2)`` over the
 have it, with exact-zero distances averaged alone, ties broken by the donor
 key, and the donors' column mean when no donor shares any feature.
 
-The search is exact and distributed: donors are hashed into blocks of
-bounded size, each receiver block meets each donor block of its city in one
-co-grouped task, that task keeps only its local top ``k`` per receiver and
-column, and a final group limit merges the local candidates.
+The search is exact and distributed. Donors are dealt out by city and value,
+once. Each task cuts its donors into small blocks of similar rows and notes
+between which values each block lies. Receivers travel to the tasks in
+bounded numbers. There, each first meets the block that could be nearest, and then
+only those that could still beat the ``k`` nearest found so far. A final group
+limit merges the tasks' candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+TASK_ROWS = 1 << 18  # donors dealt to one task
+
 
 def train_cutoff(periods: DataFrame, val: float = 0.05, test: float = 0.05) -> DataFrame:
     """Last date per city from which imputers may learn (inclusive).
@@ -128,15 +132,82 @@ def _local_top_k(features: list[str], targets: list[str], id_cols: list[str], k:
     return run
 
 
+def _similar_blocks(x: np.ndarray, block_rows: int) -> list[np.ndarray]:
+    """Row numbers of ``x`` in blocks that miss the same values and lie close together.
+
+    Rows are halved across their widest column until a block is small enough.
+    """
+    missing = np.isnan(x) @ (1 << np.arange(x.shape[1]))
+    pending = [np.flatnonzero(missing == m) for m in np.unique(missing)]
+    done = []
+    while pending:
+        rows = pending.pop()
+        spread = np.nan_to_num(np.ptp(x[rows], axis=0), nan=0.0)
+        if len(rows) <= block_rows or not spread.any():
+            done += np.array_split(rows, -(-len(rows) // block_rows))
+            continue
+        order = rows[np.argsort(x[rows, spread.argmax()], kind="stable")]
+        pending += np.array_split(order, 2)
+    return [np.sort(rows) for rows in done]
+
+
+def _least_distances(r: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """For each row of ``r``, a distance that no row of ``block`` comes closer than (inf with nothing shared)."""
+    there = ~np.isnan(block[0])
+    low, high = block[:, there].min(axis=0), block[:, there].max(axis=0)
+    gap = np.nan_to_num(np.maximum(np.maximum(low - r[:, there], r[:, there] - high), 0.0), nan=0.0)
+    shared = (~np.isnan(r[:, there])).sum(axis=1)
+    return np.where(shared > 0, np.sqrt(r.shape[1] / np.maximum(shared, 1) * (gap * gap).sum(axis=1)), np.inf)
+
+
+def _search_blocks(sent, features: list[str], targets: list[str], id_cols: list[str], k: int, block_rows: int):
+    """Build the task that finds, among its donors, the ``k`` nearest of each receiver in ``sent`` and missing column."""
+    meet = _local_top_k(features, targets, id_cols, k)
+    key = [*id_cols, "column"]
+
+    def nearest(found: list[pd.DataFrame]) -> pd.DataFrame:
+        every = pd.concat([f for f in found if len(f)] or found[:1], ignore_index=True).sort_values(["dist", *[f"d_{c}" for c in id_cols]], kind="stable")
+        return every[every.groupby(key, sort=False).cumcount() < k]
+
+    def search(receivers: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
+        x, r = donors[features].to_numpy(dtype=float), receivers[features].to_numpy(dtype=float)
+        blocks = _similar_blocks(x, block_rows)
+        least = np.stack([_least_distances(r, x[rows]) for rows in blocks], axis=1)
+        first = least.argmin(axis=1)
+        found = nearest([meet(receivers[first == b], donors.iloc[blocks[b]]) for b in np.unique(first)])
+        beat = np.full(len(receivers), np.inf)
+        if len(found):
+            # The distance of the k-th donor, in the column where it is largest; none yet where a column is short of k.
+            full = found.groupby(key, sort=False)["dist"].agg(["size", "max"]).reset_index()
+            full = full[full["size"] == k].groupby(id_cols, sort=False)["max"].agg(["size", "max"]).reset_index()
+            full = receivers[id_cols].merge(full, on=id_cols, how="left")
+            missing = np.isnan(receivers[targets].to_numpy(dtype=float)).sum(axis=1)
+            beat = np.where(full["size"].to_numpy() == missing, full["max"].to_numpy() * (1 + 1e-9), np.inf)
+        more = [meet(receivers[wanted], donors.iloc[rows]) for b, rows in enumerate(blocks)
+                if (wanted := (least[:, b] <= beat) & np.isfinite(least[:, b]) & (first != b)).any()]
+        return nearest([found, *more]) if more else found
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [pdf for pdf in batches if len(pdf)]
+        if held:
+            for city, donors in pd.concat(held, ignore_index=True).groupby("city", sort=False):
+                receivers = sent.value[sent.value["city"] == city]
+                if len(receivers):
+                    yield search(receivers, donors)
+
+    return run
+
+
 def knn_impute(df: DataFrame, donors: DataFrame, features: Sequence[str],
                targets: Sequence[str], id_cols: Sequence[str] = ("node_id", "ts"),
-               k: int = 5, donor_block_rows: int = 20000,
-               receiver_block_rows: int = 512) -> DataFrame:
+               k: int = 5, block_rows: int = 1024, at_once: int = 20_000) -> DataFrame:
     """Fill nulls of ``targets`` in ``df`` from the ``k`` nearest ``donors`` of its city.
 
     ``features`` are the columns the distance is measured on (targets
     included); ``id_cols`` with ``city`` identify a row and break ties.
     Non-null values are never changed. Returns ``df`` with targets filled.
+
+    The rows to fill are sent to the donors ``at_once`` rows at a time.
     """
     features, targets, id_cols = list(features), list(targets), list(id_cols)
     key = ["city", *id_cols]
@@ -150,28 +221,17 @@ def knn_impute(df: DataFrame, donors: DataFrame, features: Sequence[str],
     receivers = df.where(any_null & some_feature).select(*key, *features)
     donor_rows = donors.select(*key, *features)
 
-    sizes = (donor_rows.groupBy("city").agg(F.count(F.lit(1)).alias("_nd"))
-             .join(receivers.groupBy("city").agg(F.count(F.lit(1)).alias("_nr")), "city")
-             .select("city",
-                     F.greatest(F.lit(1), F.ceil(F.col("_nd") / donor_block_rows)).cast("int").alias("_db"),
-                     F.greatest(F.lit(1), F.ceil(F.col("_nr") / receiver_block_rows)).cast("int").alias("_rb")))
-    sizes = F.broadcast(sizes)
-    row_hash = F.xxhash64(*id_cols)
-    r_blocks = (receivers.join(sizes, "city")
-                .withColumn("_r", F.pmod(row_hash, F.col("_rb")).cast("int"))
-                .withColumn("_d", F.explode(F.sequence(F.lit(0), F.col("_db") - 1)))
-                .drop("_db", "_rb"))
-    r_blocks = r_blocks.toDF(*r_blocks.columns)
-    d_blocks = (donor_rows.join(sizes, "city")
-                .withColumn("_d", F.pmod(row_hash, F.col("_db")).cast("int"))
-                .withColumn("_r", F.explode(F.sequence(F.lit(0), F.col("_rb") - 1)))
-                .drop("_db", "_rb"))
-    d_blocks = d_blocks.toDF(*d_blocks.columns)
-    id_types = {c: df.schema[c].dataType for c in id_cols}
-    schema = _candidate_schema(id_types)
-    cands = (r_blocks.groupBy("city", "_d", "_r")
-             .cogroup(d_blocks.groupBy("city", "_d", "_r"))
-             .applyInPandas(_local_top_k(features, targets, id_cols, k), schema))
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, -(-donor_rows.count() // TASK_ROWS))
+    dealt = donor_rows.repartitionByRange(tasks, "city", *targets, *id_cols).checkpoint()
+    receivers = receivers.checkpoint()
+    schema = _candidate_schema({c: df.schema[c].dataType for c in id_cols})
+    cands = spark.createDataFrame([], schema)
+    chunks = -(-receivers.count() // at_once)
+    for chunk in range(chunks):
+        some = receivers.where(F.pmod(F.xxhash64(*key), F.lit(chunks)) == chunk).toPandas()
+        cands = cands.union(dealt.mapInPandas(_search_blocks(
+            spark.sparkContext.broadcast(some), features, targets, id_cols, k, block_rows), schema))
 
     w = Window.partitionBy(*key, "column").orderBy("dist", *[f"d_{c}" for c in id_cols])
     top = cands.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
@@ -194,6 +254,24 @@ def knn_impute(df: DataFrame, donors: DataFrame, features: Sequence[str],
     }).drop(*[f"_imp_{c}" for c in targets], *[f"_mean_{c}" for c in targets])
 
 
-def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Number of nulls per column (one row), for before/after reports."""
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+
+def hidden_value_errors(rows: DataFrame, donors: DataFrame, features: Sequence[str], targets: Sequence[str],
+                        k: int = 5) -> DataFrame:
+    """How far imputed values lie from known ones, per city and target: ``n``, ``mae_knn`` and ``mae_mean``.
+
+    Each value of ``targets`` in ``rows`` is hidden alone, and imputed from the rest of its row. ``mae_mean`` is the
+    error of the donors' column mean instead. Values of a column without donors are not counted.
+    """
+    ids = ["node_id", "ts"]
+    cells = rows.select("city", *ids, *features, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("hidden"), F.col(c).alias("truth")) for c in targets])).alias("_cell")).select(
+        "city", *ids, *features, "_cell.*").where("truth is not null")
+    covered = cells.withColumns({c: F.when(F.col("hidden") != c, F.col(c)) for c in targets})
+    filled = knn_impute(covered, donors.withColumn("hidden", F.lit("")), features, targets, [*ids, "hidden"], k)
+    means = donors.groupBy("city").agg(*[F.avg(c).alias(c) for c in targets]).unpivot(["city"], list(targets), "hidden", "mean")
+    imputed = F.coalesce(*[F.when(F.col("hidden") == c, F.col(c)) for c in targets])
+    scored = filled.select("city", "hidden", "truth", imputed.alias("imputed")).join(
+        F.broadcast(means.where("mean is not null")), ["city", "hidden"])
+    return scored.groupBy("city", F.col("hidden").alias("pollutant")).agg(
+        F.count("*").alias("n"), F.avg(F.abs(F.col("imputed") - F.col("truth"))).alias("mae_knn"),
+        F.avg(F.abs(F.col("mean") - F.col("truth"))).alias("mae_mean"))

@@ -61,8 +61,8 @@ def fill_constant(df: DataFrame, columns: Sequence[str], value: float = 0.0) ->
     return df.fillna(value, subset=list(columns))
 
 
-def sensor_panel(clean: DataFrame, site_list: DataFrame, periods: DataFrame) -> DataFrame:
-    """Hourly sensor panel with observation masks; gaps are 0 after masking.
+def sensor_panel(clean: DataFrame, site_list: DataFrame, periods: DataFrame, gaps: float | None = 0.0) -> DataFrame:
+    """Hourly sensor panel with observation masks; gaps hold ``gaps`` after masking (None: they stay null).
 
     Readings are averaged per device and clock hour before the join, so the
     panel join shuffles one row per device-hour rather than every reading.
@@ -70,7 +70,8 @@ def sensor_panel(clean: DataFrame, site_list: DataFrame, periods: DataFrame) ->
     hourly = hourly_mean(clean, count_as="_n_readings")
     panel = align_to_panel(base_panel(site_nodes(site_list), periods), hourly)
     panel = add_masks(panel, POLLUTANTS, presence="_n_readings")
-    panel = fill_constant(panel, MEASURES, 0.0)
+    if gaps is not None:
+        panel = fill_constant(panel, MEASURES, gaps)
     return with_date_hour(panel).select(
         *PANEL_KEYS, "date", "hour", *MEASURES, *[f"m_{p}" for p in POLLUTANTS],
         "m_sensor_reading")

@@ -296,6 +296,26 @@ def clean_and_impute_panel(spark: SparkSession, root: str, out: str | None = Non
     return filled
 
 
+def gap_imputation_error(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Impute the sensors' real gaps, and measure the error on observed hours after the cutoff.
+
+    Gaps and outliers are null, and masked as such. The panel with all of them imputed is stored by city under
+    ``panels/sensor_gaps_imputed``. Then every pollutant value after the cutoff is hidden once and imputed from
+    the rest of its row. One row per city and pollutant, also where there was nothing to hide.
+    """
+    t = Tables(spark, root)
+    target = out or scratch_path(spark, "jobs")
+    plausible = null_above(panel.sensor_panel(readings.clean_readings(t.sensor_readings), t.site_list, t.city_periods, gaps=None), LIMITS)
+    masks = {f"m_{p}": F.col(p).isNotNull().cast("int") for p in POLLUTANTS}
+    sensor = _store(plausible.withColumns(masks), spark, target, "panels", "sensor_gaps")
+    dated = sensor.join(F.broadcast(impute.train_cutoff(t.city_periods).select("city", "cutoff_date")), "city")
+    donors = dated.where("date <= cutoff_date").drop("cutoff_date")
+    _store(impute.knn_impute(sensor, donors, MEASURES, MEASURES), spark, target, "panels", "sensor_gaps_imputed")
+    errors = impute.hidden_value_errors(dated.where("date > cutoff_date"), donors, MEASURES, POLLUTANTS)
+    every = t.city_periods.select("city", F.explode(F.array(*[F.lit(p) for p in POLLUTANTS])).alias("pollutant"))
+    return every.join(errors, ["city", "pollutant"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+
+
 def impute_regional_pollution(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Regional pollution panel with gaps filled by KNN, stored by city.
 

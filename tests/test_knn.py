@@ -53,7 +53,7 @@ def test_matches_brute_force(spark, seed):
     donors = df[df.t < 200]
     sdf = spark.createDataFrame(df)
     got = impute.knn_impute(sdf, spark.createDataFrame(donors), FEATURES, FEATURES, ["node_id", "t"], k=5,
-                            donor_block_rows=37, receiver_block_rows=11).toPandas()
+                            block_rows=17, at_once=23).toPandas()
     want = pd.concat([brute_force(df[df.city == c], donors[donors.city == c], 5) for c in ["x", "y"]])
     got = got.sort_values("t").reset_index(drop=True)
     want = want.sort_values("t").reset_index(drop=True)
@@ -63,3 +63,29 @@ def test_matches_brute_force(spark, seed):
                 or math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-12), (col, g, w)
             if not (w is None or math.isnan(w)):
                 assert math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-12), (col, g, w)
+
+
+def test_hidden_values_equal_brute_force(spark):
+    rng = np.random.default_rng(7)
+    n = 160
+    df = pd.DataFrame({"city": ["x"] * 130 + ["y"] * 30, "node_id": [f"n{i % 3}" for i in range(n)], "ts": np.arange(n),
+                       **{f: rng.integers(0, 6, n) + rng.random(n).round(1) for f in "abc"}, "m": np.nan})
+    for f in "abc":
+        df.loc[rng.random(n) < 0.3, f] = np.nan
+    df.loc[df.city == "y", "c"] = np.nan
+    donors, rows = df[df.ts % 4 > 0].rename(columns={"ts": "t"}), df[df.ts % 4 == 0].rename(columns={"ts": "t"})
+    want = {}
+    for city in "xy":
+        don = donors[donors.city == city]
+        for hidden in "abc":
+            some = rows[(rows.city == city) & rows[hidden].notna()]
+            if len(some):
+                filled = brute_force(some.assign(**{hidden: np.nan}), don, 5)[hidden]
+                want[city, hidden] = (len(some), (filled - some[hidden]).abs().mean(), (don[hidden].mean() - some[hidden]).abs().mean())
+    back = {"t": "ts"}
+    errors = impute.hidden_value_errors(*[spark.createDataFrame(x.rename(columns=back)).replace(float("nan"), None) for x in (rows, donors)],
+                                        FEATURES, ["a", "b", "c"])
+    got = {(r.city, r.pollutant): (r.n, r.mae_knn, r.mae_mean) for r in errors.collect()}
+    assert set(got) == set(want) and len(want) == 5
+    for cell in want:
+        assert got[cell] == pytest.approx(want[cell], rel=1e-9)
