@@ -34,11 +34,14 @@ PANEL_COLUMNS = ["city", "node_id", "ts"]
 
 
 def _store(df: DataFrame, spark: SparkSession, out: str | None, layer: str, source: str,
-           partition_by: str | None = "city") -> DataFrame:
-    """Write ``df`` to ``out/layer/source`` (partitioned) and return the stored table."""
+           partition_by: str | None = "city", covered: DataFrame | None = None) -> DataFrame:
+    """Write ``df`` to ``out/layer/source`` (partitioned) and return the stored table.
+
+    Cities of ``covered`` that ``df`` has no rows for lose their earlier ones.
+    """
     root = out or scratch_path(spark, "jobs")
     if partition_by:
-        path = io.write_dataset(df, root, layer, source, partition_by)
+        path = io.write_dataset(df, root, layer, source, partition_by, covered)
     else:
         path = f"{root.rstrip('/')}/{layer}/{source}"
         df.write.mode("overwrite").parquet(path)
@@ -74,8 +77,8 @@ def build_node_registry(spark: SparkSession, root: str, out: str | None = None)
     """
     t = Tables(spark, root)
     target = out or scratch_path(spark, "jobs")
-    _store(nodes.site_rejects(t.site_list), spark, target, "quarantine", "site_list")
-    return _store(nodes.node_registry(t.site_list), spark, target, "clean", "nodes")
+    _store(nodes.site_rejects(t.site_list), spark, target, "quarantine", "site_list", covered=t.site_list)
+    return _store(nodes.node_registry(t.site_list), spark, target, "clean", "nodes", covered=t.site_list)
 
 
 def site_list_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -162,8 +165,9 @@ def flatten_pollution_payloads(spark: SparkSession, root: str, out: str | None =
     t = Tables(spark, root)
     target = out or scratch_path(spark, "jobs")
     _store(pollution.quarantined_payloads(t.pollution_payloads), spark, target, "quarantine",
-           "pollution_payloads")
-    return _store(pollution.flatten_air_quality(t.pollution_payloads), spark, target, "clean", "pollution")
+           "pollution_payloads", covered=t.pollution_payloads)
+    return _store(pollution.flatten_air_quality(t.pollution_payloads), spark, target, "clean", "pollution",
+                  covered=t.pollution_payloads)
 
 
 def pollution_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -337,8 +341,9 @@ def radius_graph(spark: SparkSession, root: str, out: str | None = None) -> Data
 
     A city whose nodes have no edge at all raises a warning.
     """
-    registry = nodes.node_registry(Tables(spark, root).site_list)
-    edges = _store(graph.radius_graph(registry, 5.0), spark, out, "dataset", "edges")
+    sites = Tables(spark, root).site_list
+    registry = nodes.node_registry(sites)
+    edges = _store(graph.radius_graph(registry, 5.0), spark, out, "dataset", "edges", covered=sites)
     lonely = [r.city for r in graph.cities_without_edges(registry, edges).collect()]
     if lonely:
         warnings.warn(f"cities without edges: {', '.join(sorted(lonely))}")

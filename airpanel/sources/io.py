@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,25 +109,35 @@ def read_dataset(spark: SparkSession, root: str, layer: str, source: str,
     return df
 
 
+def _partition_files(spark: SparkSession, path: str) -> dict[str, set[str]]:
+    """Names of the files in each partition folder of a stored table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [p.getPath() for p in files.listStatus(folder) if p.isDirectory()] if files.exists(folder) else []
+    return {p.getName(): {f.getPath().getName() for f in files.listStatus(p)} for p in parts if "=" in p.getName()}
+
+
 def write_dataset(df: DataFrame, root: str, layer: str, source: str,
-                  partition_by: str = "city") -> str:
+                  partition_by: str = "city", covered: DataFrame | None = None) -> str:
     """Write ``df`` to ``root/layer/source``, replacing only the partitions written.
 
-    Relies on dynamic partition overwrite, so earlier cities stay untouched.
-    Returns the path written.
+    Relies on dynamic partition overwrite, so earlier cities stay untouched. Those in the column
+    ``partition_by`` of ``covered``, the input that ``df`` describes, are emptied if ``df`` has no rows for
+    them. Returns the path written.
     """
     path = f"{root.rstrip('/')}/{layer}/{source}"
+    before = {} if covered is None else _partition_files(df.sparkSession, path)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
+    if before:
+        after = _partition_files(df.sparkSession, path)
+        values = {str(r[0]) for r in covered.select(partition_by).distinct().collect()}
+        for part, files in before.items():
+            if after[part] == files and unquote(part.split("=", 1)[1]) in values:
+                df.drop(partition_by).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{part}")
     return path
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType,
-              multi_line: bool = True) -> DataFrame:
-    """Typed JSON document scan (one document per file by default)."""
-    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
-
-
 def write_csv(df: DataFrame, path: str) -> str:
     """Write a CSV folder with a header line, replacing earlier content."""
     (df.write.mode("overwrite").option("header", True).option("sep", ",")

@@ -190,3 +190,8 @@ def test_risk_bands(spark):
     out = {r.value: (r.band, r.band_upper) for r in report.risk_bands(df).collect()}
     assert [out[v][0] for v in (-1.0, 9.99, 10.0, 75.0)] == ["Good", "Good", "Fair", "Extremely Poor"]
     assert out[75.0][1] == 112.5
+
+
+def test_date_text_to_epoch_seconds(spark):
+    from airpanel.functions.timecols import date_to_epoch
+    assert spark.range(1).select(date_to_epoch(F.lit("2025-03-01"))).first()[0] == 1740787200

@@ -60,3 +60,18 @@ def test_unparseable_payloads_are_quarantined(spark, data_dir):
                     | ~F.rtrim("body").endswith("}"))
     assert got == {r.request_id for r in bad.select("request_id").collect()}
     assert got
+
+
+def test_a_rerun_empties_cities_that_now_yield_nothing(spark):
+    root, out = tempfile.mkdtemp(prefix="airpanel-sites-"), tempfile.mkdtemp(prefix="airpanel-rerun-")
+    sites = [("s1", "10.0, 20.0", "a b"), ("s2", "10.01, 20.0", "a b"), ("s1", "30.0, 40.0", "c"), ("s2", "30.01, 40.0", "c"), ("s1", "5.0, 6.0", "kept")]
+
+    def run(rows):
+        spark.createDataFrame(rows, "sensor_id string, geo_coordinates string, city string").write.mode("overwrite").parquet(f"{root}/site_list.parquet")
+        spark.catalog.clearCache()
+        return [{r.city for r in job(spark, root, out).collect()} for job in (jobs.build_node_registry, jobs.radius_graph)]
+
+    assert run(sites)[0] == {"a b", "c", "kept"}
+    assert run([(i, " " if city == "a b" else at, city) for i, at, city in sites[:4]]) == [{"c", "kept"}, {"c"}]
+    assert spark.read.parquet(f"{out}/quarantine/site_list").select("city").distinct().collect()[0].city == "a b"
+    assert run(sites) == [{"a b", "c", "kept"}, {"a b", "c"}]
