@@ -99,9 +99,12 @@ def node_registry(site_list: DataFrame) -> DataFrame:
 
 
 def select_nodes(df: DataFrame, nodes: DataFrame, kind: str = "sensor") -> DataFrame:
-    """Keep rows of real sensors (``kind='sensor'``) or of virtual nodes."""
-    flag = F.col("is_sensor") if kind == "sensor" else ~F.col("is_sensor")
-    return df.join(nodes.where(flag).select("city", "node_id"), ["city", "node_id"], "left_semi")
+    """Keep rows of real sensors (``kind='sensor'``) or of virtual nodes.
+
+    Only virtual nodes are known by the registry: a sensor whose listed position is unreadable is missing there, but stays.
+    """
+    virtual = nodes.where(~F.col("is_sensor")).select("city", "node_id")
+    return df.join(virtual, ["city", "node_id"], "left_anti" if kind == "sensor" else "left_semi")
 
 
 def node_index(nodes: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def repeated_keys(sources: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFra
 
 def merge_sources(base: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[str]]],
                   check_unique: bool = True) -> DataFrame:
-    """Left-join each source to ``base`` on its keys, in the caller's order.
+    """Left-join each source to ``base`` on its keys; columns come in the caller's order.
 
     A source keyed on node and hour joins on both; a static source joins on
     the node alone. With ``check_unique`` a repeated key in any source stops
@@ -119,10 +119,11 @@ def merge_sources(base: DataFrame, sources: Sequence[tuple[DataFrame, Sequence[s
         hit = repeated_keys(sources).limit(1).collect()
         if hit:
             raise ValueError(f"source {hit[0].source} repeats key {hit[0].key}")
+    # Static sources meet the base while it is narrow. The hourly ones then share its keys, so the widening table stays where it is.
     out = base
-    for src, keys in sources:
+    for src, keys in sorted(sources, key=lambda s: len(s[1])):
         out = out.join(src, list(keys), "left")
-    return out
+    return out.select(*base.columns, *[c for src, keys in sources for c in src.columns if c not in keys])
 
 
 def sort_panel(df: DataFrame) -> DataFrame:

@@ -226,7 +226,7 @@ def merged_panel(spark: SparkSession, root: str, out: str | None = None,
     """
     t = Tables(spark, root)
     target = out or scratch_path(spark, "jobs")
-    base = _store(_sensor_panel(t), spark, target, "merge_sources", "sensor")
+    base = _store(_sensor_panel(t), spark, target, "panels", "sensor")
     registry = nodes.node_registry(t.site_list)
     built = {
         "pollution": pollution.hourly_pollution(t.pollution_payloads),
@@ -428,10 +428,12 @@ def scaled_panel(spark: SparkSession, root: str) -> DataFrame:
 def model_inputs(spark: SparkSession, root: str):
     """Training panel, periods, registry, scaler and origin features, built once."""
     t = Tables(spark, root)
-    tp = training_panel(spark, root)
+    target = scratch_path(spark, "jobs")
+    tp = training_panel(spark, root, target)
     registry = nodes.node_registry(t.site_list)
     edges = graph.radius_graph(registry, 5.0)
-    nb = graph.neighbor_aggregate(tp, edges)
+    # Neighbours count with what they observed, not with values imputed in its place.
+    nb = graph.neighbor_aggregate(io.read_dataset(spark, target, "panels", "sensor"), edges)
     scaler = materialize(dataset.fit_robust_scaler(tp, t.city_periods,
                                                    channels=POLLUTANTS + forecast.COVARIATES),
                          spark, "scaler")

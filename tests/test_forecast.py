@@ -66,3 +66,11 @@ def test_beats_repeating_the_last_value(spark, data_dir):
             forecast.masked_mae(forecast.persistence_scores(val), ["city", "pollutant"]).collect()}
     assert model.keys() == base.keys() and model
     assert all(model[k] <= base[k] for k in model if base[k] is not None)
+
+
+def test_sensors_without_a_position_are_kept(spark):
+    from airpanel.operators.nodes import select_nodes
+    rows = spark.createDataFrame([("c", "listed"), ("c", "unreadable"), ("c", "ring1")], "city string, node_id string")
+    registry = spark.createDataFrame([("c", "listed", True), ("c", "ring1", False)], "city string, node_id string, is_sensor boolean")
+    assert {r.node_id for r in select_nodes(rows, registry).collect()} == {"listed", "unreadable"}
+    assert {r.node_id for r in select_nodes(rows, registry, "virtual").collect()} == {"ring1"}

@@ -41,6 +41,23 @@ def test_merge_stops_on_a_repeated_key(spark):
         panel.merge_sources(base, [(twice, ["city", "node_id"])], check_unique=True)
 
 
+def test_merged_values_and_columns_by_hand(spark):
+    base = spark.createDataFrame([("c", "n1", 1, 0.5), ("c", "n1", 2, 0.6), ("c", "n2", 1, 0.7)], "city string, node_id string, ts int, pm double")
+    hourly = spark.createDataFrame([("c", "n1", 2, 10), ("c", "n2", 5, 11)], "city string, node_id string, ts int, a int")
+    static = spark.createDataFrame([("c", "n2", 8.0), ("d", "n1", 9.0)], "city string, node_id string, height double")
+    later = hourly.withColumnRenamed("a", "b")
+    keys = ["city", "node_id", "ts"]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = panel.merge_sources(base, [(hourly, keys), (static, keys[:2]), (later, keys)])
+        # One exchange for each source, one of the base by node, and one by hour.
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 5
+        assert merged.columns == [*keys, "pm", "a", "height", "b"]
+        assert sorted(map(tuple, merged.collect())) == [("c", "n1", 1, 0.5, None, None, None), ("c", "n1", 2, 0.6, 10, None, 10), ("c", "n2", 1, 0.7, None, 8.0, None)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_imputation_null_report_ends_at_zero(spark, sf):
     out = tempfile.mkdtemp(prefix="airpanel-impute-")
     filled = jobs.clean_and_impute_panel(spark, sf, out)
