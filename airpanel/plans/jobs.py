@@ -198,11 +198,11 @@ def raster_point_samples(spark: SparkSession, root: str) -> DataFrame:
     return raster.sample_raster(pts, raster.mosaic(t.raster_cells, t.raster_grids), t.raster_grids)
 
 
-def building_buffer_sums(spark: SparkSession, root: str) -> DataFrame:
-    """Building-layer sums within 0, 250, 500 and 1000 m of every node."""
+def building_buffer_sums(spark: SparkSession, root: str, radii: Sequence[int] = (0, 250, 500, 1000)) -> DataFrame:
+    """Building-layer sums within the given radii (metres) of every node."""
     t = Tables(spark, root)
     pts = raster.project_points(nodes.node_registry(t.site_list))
-    return raster.buffer_sum(pts, raster.mosaic(t.raster_cells, t.raster_grids), t.raster_grids)
+    return raster.buffer_sum(pts, raster.mosaic(t.raster_cells, t.raster_grids), t.raster_grids, radii)
 
 
 def node_static_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
