@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FIT_ROWS = 50_000  # vectors that the trees' planes are fitted on; every vector is indexed
-TREES, LEAF = 12, 32  # leaf: vectors of the sample
-REACH = 24_000  # entries that a search visits in the sample, counted over all trees
+TREES, LEAF = 12, 32  # leaf: vectors of the table, as long as the fitted ones can tell leaves of that size apart
+EFFORT = 110  # a search visits this many times the square root of the table's distinct vectors, counted over all trees
+CELL = 4096  # neighbouring leaves of a tree travel together, about this many vectors at once
+QUERIES_AT_ONCE = 64
 
 
 @dataclass
@@ -63,8 +65,12 @@ def leaves_of(tree: Tree, vectors: np.ndarray) -> np.ndarray:
     return ~at
 
 
-def search(forest: list[Tree], query: np.ndarray, reach: int) -> list[tuple[int, int]]:
-    """(tree, leaf) pairs near a query: one queue over all trees, the leaf behind the nearest plane first."""
+def search(forest: list[Tree], query: np.ndarray, reach: float) -> list[tuple[int, int]]:
+    """(tree, leaf) pairs near a query until their sizes add up to ``reach``.
+
+    One queue serves all trees. A leaf's place in it is the sum of squared distances to the planes
+    between it and the query.
+    """
     queue = [(0.0, number, 0 if len(tree.normals) else -1) for number, tree in enumerate(forest)]
     found, visited = [], 0
     while queue and visited < reach:
@@ -73,13 +79,23 @@ def search(forest: list[Tree], query: np.ndarray, reach: int) -> list[tuple[int,
         while node >= 0:
             margin = float(tree.normals[node] @ query - tree.offsets[node])
             near = int(margin > 0)
-            heapq.heappush(queue, (max(gap, abs(margin)), number, int(tree.children[node, 1 - near])))
+            heapq.heappush(queue, (gap + margin * margin, number, int(tree.children[node, 1 - near])))
             node = int(tree.children[node, near])
         found.append((number, ~node))
         visited += int(tree.sizes[~node])
     return found
 
 
+def nearest_in_leaf(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows, vector rows and exact distances of each query's ``k`` nearest vectors, and of all that tie with the last."""
+    squares, lengths = (vectors * vectors).sum(1), (queries * queries).sum(1)
+    rough = squares + lengths[:, None] - 2 * queries @ vectors.T
+    last = np.partition(rough, k - 1, axis=1)[:, k - 1] if k < len(vectors) else np.full(len(queries), np.inf)
+    asked, found = np.nonzero(rough <= (last + 1e-9 * (lengths + squares.max()))[:, None])  # leaves room for rounding
+    apart = vectors[found] - queries[asked]
+    return asked, found, np.sqrt(np.einsum("ij,ij->i", apart, apart))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
@@ -92,61 +108,92 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id",
-                       vector_col: str = "embedding", seed: int = 11) -> DataFrame:
+                       vector_col: str = "embedding", seed: int = 11, effort: float = EFFORT) -> DataFrame:
     """For each row of ``queries``, the ``k`` nearest rows of ``rows`` that a forest search finds.
 
     Returns ``query_id``, ``rank`` (from 1), ``id_col`` and ``score``, the Euclidean distance in double
     precision; ties go to the smaller id, and a row is no neighbour of its own id. Rows without a
     usable vector (null, zero, or holding null or non-finite components) take no part, nor do rows
-    with a null id; all vectors must have one length. Repeated ids count as one row.
+    with a null id; all vectors must have one length. Of rows that repeat an id, the smallest vector counts.
 
     The planes are fitted on at most ``FIT_ROWS`` distinct vectors, then every vector is put into its
-    leaf in each tree. Equal vectors share one entry, which keeps the k + 1 smallest ids: no other
-    could be among the k nearest. Tables smaller than a search's reach are searched whole.
+    leaf in each tree. Queries travel to the leaves that their search visits and are compared there, so only
+    the nearest of each leaf go on. Equal vectors share one entry, which keeps the k + 1 smallest ids: no
+    other could be among the k nearest. The vectors compared for a query grow with ``effort`` and
+    with the square root of the table.
     """
     spark = rows.sparkSession
-    usable = usable_vectors(rows, id_col, vector_col).where("id is not null").distinct()
-    key = F.xxhash64("vector")
+    single = all(t.schema[vector_col].dataType.simpleString() == "array<float>" for t in (rows, queries))
+
+    def distinct_ids(table: DataFrame) -> DataFrame:
+        table = usable_vectors(table, id_col, vector_col).where("id is not null")
+        return table.withColumn("vector", F.col("vector").cast("array<float>" if single else "array<double>")).groupBy("id").agg(F.min("vector").alias("vector"))
+
+    usable = distinct_ids(rows)
     smallest = Window.partitionBy("vector").orderBy("id")
     entries = (usable.withColumn("nth", F.row_number().over(smallest)).where(F.col("nth") <= k + 1)
-               .groupBy("vector").agg(F.collect_list("id").alias("ids")).withColumn("key", key).checkpoint())
-    sample = entries.orderBy("key").limit(FIT_ROWS).select("vector").toArrow().column(0).combine_chunks()
-    kind = usable.schema["id"].dataType.simpleString()
+               .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint())
+    sample = entries.orderBy(F.xxhash64("vector")).limit(FIT_ROWS).select("vector").toArrow().column(0).combine_chunks()
+    kind, vector = usable.schema["id"].dataType.simpleString(), usable.schema["vector"].dataType.simpleString()
     if not len(sample):
         return spark.createDataFrame([], f"query_id {kind}, rank int, `{id_col}` {kind}, score double")
-    fitted, rng = _matrix(sample), np.random.default_rng(seed)
-    forest = [grow_tree(fitted, LEAF, rng) for _ in range(TREES)]
+    fitted, rng, count = _matrix(sample), np.random.default_rng(seed), entries.count()
+    share = len(fitted) / count
+    forest = [grow_tree(fitted, max(2, int(LEAF * share)), rng) for _ in range(TREES)]
+    reach = effort * count ** 0.5 * share  # in vectors of the sample, as leaves are counted
+    together = max(1, int(CELL * share / np.mean(forest[0].sizes)))
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                vectors = _matrix(batch.column(1))
+                vectors = _matrix(batch.column(0))
                 for number, tree in enumerate(forest):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0), pa.array(number << 32 | leaves_of(tree, vectors))], names=["key", "leaf"])
+                    leaves = leaves_of(tree, vectors)
+                    yield pa.RecordBatch.from_arrays([pa.array(number << 32 | leaves // together), pa.array(leaves), *batch.columns],
+                                                     names=["cell", "leaf", "vector", "ids"])
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = [[number << 32 | leaf for number, leaf in search(forest, q, REACH)] for q in _matrix(batch.column(1))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["query_key", "leaves"])
-
-    asked = usable_vectors(queries, id_col, vector_col).where("id is not null").distinct().withColumn("query_key", key)
-    leaves = entries.select("key", "vector").mapInArrow(indexed, "key bigint, leaf bigint")
+        for whole in batches:
+            for start in range(0, whole.num_rows, QUERIES_AT_ONCE):
+                batch = whole.slice(start, QUERIES_AT_ONCE)
+                visits: dict[tuple[int, int], list[int]] = {}
+                for row, query in enumerate(_matrix(batch.column(1))):
+                    for number, leaf in search(forest, query, reach):
+                        visits.setdefault((row, number << 32 | leaf // together), []).append(leaf)
+                sent = batch.take(pa.array([row for row, _ in visits]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([cell for _, cell in visits]), pa.array(list(visits.values()), pa.list_(pa.int64())), *sent.columns],
+                    names=["cell", "leaves", "query_key", "query"])
+
+    def compared(members: pa.Table, visits: pa.Table) -> pa.Table:
+        keys, ids, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+        if members.num_rows and visits.num_rows:
+            vectors, queries = (_matrix(t[c].combine_chunks()) for t, c in ((members, "vector"), (visits, "query")))
+            leaf_of, wanted = members["leaf"].to_numpy(), visits["leaves"].combine_chunks()
+            wanted_leaf, wanted_by = wanted.flatten().to_numpy(), wanted.value_parent_indices().to_numpy()
+            for leaf in np.intersect1d(leaf_of, wanted_leaf):
+                inside, by = np.nonzero(leaf_of == leaf)[0], wanted_by[wanted_leaf == leaf]
+                asked, found, score = nearest_in_leaf(vectors[inside], queries[by], k + 1)
+                keys.append(by[asked])
+                ids.append(inside[found])
+                scores.append(score)
+        by, found, score = map(np.concatenate, (keys, ids, scores))
+        order = np.lexsort((score, by))
+        by, found, score = by[order], found[order], score[order]
+        last = np.minimum(np.searchsorted(by, by) + k, np.searchsorted(by, by, "right") - 1)  # each query's place k + 1
+        kept = score <= score[last]
+        return pa.table({"query_key": visits["query_key"].take(pa.array(by[kept])), "ids": members["ids"].take(pa.array(found[kept])),
+                         "score": score[kept]})
+
+    asked = distinct_ids(queries).withColumn("query_key", F.xxhash64("vector"))
+    members = entries.select("vector", "ids").mapInArrow(indexed, f"cell bigint, leaf bigint, vector {vector}, ids array<{kind}>")
     visits = asked.select("query_key", "vector").dropDuplicates(["query_key"]).mapInArrow(
-        searched, "query_key bigint, leaves array<bigint>").select("query_key", F.explode("leaves").alias("leaf"))
-    pairs = visits.join(leaves, "leaf").select("query_key", "key").distinct()
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                apart = _matrix(batch.column(1)) - _matrix(batch.column(2))
-                score = np.sqrt(np.einsum("ij,ij->i", apart, apart))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(score)], names=["query_id", "ids", "score"])
-
-    compared = pairs.join(entries, "key").join(asked.withColumnRenamed("id", "query_id").withColumnRenamed("vector", "query"), "query_key")
-    scored = compared.select("query_id", "query", "vector", "ids").mapInArrow(
-        measured, f"query_id {kind}, ids array<{kind}>, score double")
-    ranked = scored.select("query_id", "score", F.explode("ids").alias("id")).where("id <> query_id").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id")))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+        searched, f"cell bigint, leaves array<bigint>, query_key bigint, query {vector}")
+    near = members.groupBy("cell").cogroup(visits.groupBy("cell")).applyInArrow(compared, f"query_key bigint, ids array<{kind}>, score double")
+    best = near.distinct().select("query_key", "score", F.explode("ids").alias("id")).withColumn(
+        "place", F.row_number().over(Window.partitionBy("query_key").orderBy("score", "id"))).where(F.col("place") <= k + 1)
+    lists = best.groupBy("query_key").agg(F.sort_array(F.collect_list(F.struct("score", "id"))).alias("found"))
+    others = F.slice(F.filter("found", lambda x: x["id"] != F.col("query_id")), 1, k)
+    return asked.select(F.col("id").alias("query_id"), "query_key").join(lists, "query_key").select(
+        "query_id", F.posexplode(others).alias("place", "other")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), F.col("other.id").alias(id_col), "other.score")
