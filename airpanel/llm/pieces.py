@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ from airpanel.llm.lookup import Lookup
 
 UNKNOWN_PENALTY = 10.0  # below the lowest piece score, for a character that no piece holds
 CACHED_WORDS = 1 << 19
+RANK_SHIFT = 100  # a piece of merge rank r is taken to have a probability in proportion to 1 / (r + RANK_SHIFT)
 ROWS_AT_ONCE = 500
 
 
@@ -44,17 +46,24 @@ class PieceVocabulary(Lookup):
 
     @classmethod
     def from_file(cls, path: str) -> PieceVocabulary:
-        """Read a SentencePiece model file with byte pieces."""
+        """Read a SentencePiece model file with byte pieces.
+
+        Files made by merging pairs hold negated merge ranks, whole numbers, instead of scores that may be summed.
+        Their pieces get log-probabilities by rank, as frequencies of words fall with theirs.
+        """
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         normal = [i for i in range(model.get_piece_size())
                   if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        return cls({model.id_to_piece(i).replace("▁", " "): (i, model.get_score(i)) for i in normal},
+        scores = {i: model.get_score(i) for i in normal}
+        if all(s <= 0 and s.is_integer() for s in scores.values()):
+            scores = {i: -math.log(RANK_SHIFT - s) for i, s in scores.items()}
+        return cls({model.id_to_piece(i).replace("▁", " "): (i, s) for i, s in scores.items()},
                    [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
     def best_path(self, text: str) -> list[int]:
         """Ids of the best segmentation, holding only what lies after the last settled boundary."""
         ids: list[int] = []
-        settled = 0
+        settled, look = 0, 4 * self.longest
         scored: list = [(0.0, 0, ())] + [None] * self.longest  # [k]: best score, start and ids of the piece that ends at settled + k
         for at in range(len(text)):
             here = scored[at - settled][0]
@@ -71,12 +80,13 @@ class PieceVocabulary(Lookup):
                 if best is None or total > best[0]:
                     spelled = tuple(self.byte_ids[b] for b in text[at].encode("utf-8", "replace"))
                     scored[at + 1 - settled] = (total, at, spelled)
-            if at - settled >= 4 * self.longest:
+            if at >= look:
                 meet = self._meeting(scored, settled, at + 1)
                 if meet > settled:
                     ids += self._trace(scored, settled, meet)
                     scored = scored[meet - settled:]
                     settled = meet
+                look = at + max(at - settled, 4 * self.longest)  # paths that stay apart are followed back only when twice as long
             scored.append(None)
         return ids + self._trace(scored, settled, len(text))
 

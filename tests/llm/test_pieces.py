@@ -1,9 +1,11 @@
 """Piece encoding against a full dynamic programme, and exact round trips."""
 
+import os
 import random
 
 import numpy as np
 import pytest
+import sentencepiece
 
 from airpanel.llm.pieces import PieceVocabulary, decode_ids, encode_texts
 from airpanel.llm.queries import piece_vocabulary
@@ -44,6 +46,24 @@ def test_windowed_path_is_as_good_as_the_full_one(vocabulary):
         assert score(vocabulary, vocabulary.best_path(text)) == pytest.approx(best_score(vocabulary, text))
 
 
+def test_long_runs_take_time_in_proportion(vocabulary):
+    looks = []
+    meeting = vocabulary._meeting
+    vocabulary._meeting = lambda scored, settled, end: looks.append(end - settled) or meeting(scored, settled, end)
+    try:
+        ids = vocabulary.best_path("-" * 50_000)
+    finally:
+        del vocabulary._meeting
+    assert vocabulary.decode(np.array([vocabulary.pieces[" "][0], *ids])) == "-" * 50_000
+    assert sum(looks) < 4 * 50_000  # characters followed back, all attempts together
+
+
+def test_number_of_ids_is_near_the_merging_encoders(vocabulary):
+    text = "The committee will publish its findings in the spring, after another round of interviews. " * 3
+    merged = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).encode(text)
+    assert len(vocabulary.encode(text)) <= 1.02 * len(merged)
+
+
 def test_pieces_across_spaces_are_found():
     v = PieceVocabulary({"a": (0, -3.0), " ": (1, -3.0), "a a": (2, -1.0)}, list(range(10, 266)))
     assert v.encode("a a").tolist() == [1, 2] and v.decode(v.encode("a a")) == "a a"
