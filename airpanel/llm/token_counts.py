@@ -86,7 +86,8 @@ def apply_edit(text: str, tree: SegmentTree, start: int, end: int, new: str, cou
     """Replace ``text[start:end]`` by ``new``; returns the text and how many characters were encoded.
 
     The leaves with the characters just before and after the edit are encoded too, so that the
-    region starts and ends where pre-tokens do. Its first leaf takes it whole; the others become empty.
+    region starts and ends where pre-tokens do. Its first leaf takes it whole and the others become empty,
+    unless it is longer than three leaves: then it is cut into new ones, so that later edits stay cheap.
     """
     start = min(max(start, 0), len(text))
     end = min(max(end, start), len(text))
@@ -98,6 +99,12 @@ def apply_edit(text: str, tree: SegmentTree, start: int, end: int, new: str, cou
     high += tree.chars[last + tree.width]
     grown = len(new) - (end - start)
     region = edited[low:high + grown]
+    if len(region) > 3 * LEAF_CHARS:
+        parts = cut_text(region)
+        chars, tokens = tree.values()
+        chars[first:last + 1], tokens[first:last + 1] = map(len, parts), map(count, parts)
+        tree.__init__(chars, tokens)
+        return edited, len(region)
     for leaf in range(first + 1, last + 1):
         if tree.chars[leaf + tree.width]:
             tree.put(leaf, 0, 0)

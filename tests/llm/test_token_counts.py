@@ -24,12 +24,20 @@ def test_counts_stay_exact_over_many_edits(count):
         for _ in range(12):
             start = rng.randint(0, len(text))
             end = min(len(text), start + rng.choice([0, 1, 5, 900]))
-            new = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+            new = "".join(rng.choice(alphabet) for _ in range(rng.choice([0, 1, 3, 6, 1500])))
             want = text[:start] + new + text[end:]
             text, _ = apply_edit(text, tree, start, end, new, count)
             assert text == want and tree.tokens[1] == count(text) and tree.chars[1] == len(text)
 
 
+def test_a_small_edit_inside_a_large_insert_stays_small(count):
+    tree = SegmentTree([10], [count("some words")])
+    text, _ = apply_edit("some words", tree, 4, 4, " more words" * 20_000, count)
+    for place in (100_000, 3, len(text)):
+        text, encoded = apply_edit(text, tree, place, place, "x", count)
+        assert encoded < 2000 and tree.tokens[1] == count(text) and tree.chars[1] == len(text)
+
+
 def test_only_touched_parts_are_encoded_in_tables(spark, count):
     rows = [(1, "some words " * 5000, [(20_000, 20_004, "other")]), (2, None, None), (3, "", [(5, 9, "new text")]), (4, None, [(0, 0, None)]),
             (5, "kept", [])]
