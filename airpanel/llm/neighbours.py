@@ -187,7 +187,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, id_col: str
 
     asked = distinct_ids(queries).withColumn("query_key", F.xxhash64("vector"))
     members = entries.select("vector", "ids").mapInArrow(indexed, f"cell bigint, leaf bigint, vector {vector}, ids array<{kind}>")
-    visits = asked.select("query_key", "vector").dropDuplicates(["query_key"]).mapInArrow(
+    # A search takes long for a row of few bytes, so queries keep to as many tasks as a shuffle has.
+    spread = asked.select("query_key", "vector").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "query_key")
+    visits = spread.dropDuplicates(["query_key"]).mapInArrow(
         searched, f"cell bigint, leaves array<bigint>, query_key bigint, query {vector}")
     near = members.groupBy("cell").cogroup(visits.groupBy("cell")).applyInArrow(compared, f"query_key bigint, ids array<{kind}>, score double")
     best = near.distinct().select("query_key", "score", F.explode("ids").alias("id")).withColumn(
