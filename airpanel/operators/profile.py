@@ -317,9 +317,12 @@ def approx_distinct_positions(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def compare_summary(long: DataFrame, group: Sequence[str] = ("feed", "variable"), value: str = "x") -> DataFrame:
-    """Count, mean, deviation, min, quartiles and max per group, quantiles exact."""
+    """Count, mean, deviation, min, quartiles and max per group, quantiles exact.
+
+    Nulls do not count; a group of nothing else has a count of 0 and no statistics.
+    """
     group = list(group)
-    base = long.where(F.col(value).isNotNull()).groupBy(*group).agg(
+    base = long.groupBy(*group).agg(
         F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
         F.min(value).alias("min"), F.max(value).alias("max"))
     q = exact_quantiles(long, group, value, [0.25, 0.5, 0.75]).drop("n")

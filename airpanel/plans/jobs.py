@@ -712,31 +712,35 @@ def city_dataset_load(spark: SparkSession, root: str, cities=None, store: str |
 FEED = "sensor_readings.parque[t]"
 
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = scratch_path(spark, name)
+def _stream_paths(spark: SparkSession, name: str, out: str | None) -> tuple[str, str]:
+    """Folders of a stream's table and of its progress; a call with the same ``out`` goes on where the last one ended."""
+    base = out or scratch_path(spark, name)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def streaming_hourly_means(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly means per device maintained from the feed read as a stream."""
+def streaming_hourly_means(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly means per device maintained from the feed read as a stream.
+
+    With ``out``, a later call reads only files that are new since, in order of arrival.
+    """
     from airpanel.streaming import feed as stream
-    out, ckpt = _stream_paths(spark, "stream_hourly")
+    out, ckpt = _stream_paths(spark, "stream_hourly", out)
     src = stream.read_feed_stream(spark, f"{root}/{FEED}")
     return stream.streaming_hourly_means(spark, src, out, ckpt)
 
 
-def streaming_pm25_alerts(spark: SparkSession, root: str) -> DataFrame:
+def streaming_pm25_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Device-hours whose PM2.5 mean is Poor or worse, from the feed as a stream."""
     from airpanel.streaming import feed as stream
-    out, ckpt = _stream_paths(spark, "stream_alerts")
+    out, ckpt = _stream_paths(spark, "stream_alerts", out)
     src = stream.read_feed_stream(spark, f"{root}/{FEED}")
     return stream.streaming_pm25_alerts(spark, src, out, ckpt)
 
 
-def streaming_late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+def streaming_late_arrival_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per city and day, readings that arrived late, from the feed as a stream."""
     from airpanel.streaming import feed as stream
-    out, ckpt = _stream_paths(spark, "stream_late")
+    out, ckpt = _stream_paths(spark, "stream_late", out)
     src = stream.read_feed_stream(spark, f"{root}/{FEED}")
     return stream.streaming_late_arrival_profile(spark, src, out, ckpt)
 

@@ -195,3 +195,10 @@ def test_risk_bands(spark):
 def test_date_text_to_epoch_seconds(spark):
     from airpanel.functions.timecols import date_to_epoch
     assert spark.range(1).select(date_to_epoch(F.lit("2025-03-01"))).first()[0] == 1740787200
+
+
+def test_summary_has_a_row_for_a_variable_without_values(spark):
+    rows = spark.createDataFrame([("a", "t", 1.0), ("a", "t", 3.0), ("a", "rain", None)], "feed string, variable string, x double")
+    found = {r.variable: r for r in profile.compare_summary(rows).collect()}
+    assert (found["t"].n, found["t"]["median"]) == (2, 2.0)
+    assert (found["rain"].n, found["rain"]["mean"], found["rain"]["median"]) == (0, None, None)
