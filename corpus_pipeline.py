@@ -11,7 +11,7 @@ from airpanel.llm.pieces import encode_texts
 from airpanel.llm.quality import fit_quality, quality_scores
 from airpanel.llm.queries import piece_vocabulary
 from airpanel.llm.simhash import near_duplicates
-from airpanel.session import materialize, scratch_path
+from airpanel.session import brief_shuffles, materialize, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +70,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``, each written before the next one reads it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
         path = scratch_path(spark, name)
-        result.write.parquet(path)
+        with brief_shuffles(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
