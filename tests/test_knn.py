@@ -89,3 +89,10 @@ def test_hidden_values_equal_brute_force(spark):
     assert set(got) == set(want) and len(want) == 5
     for cell in want:
         assert got[cell] == pytest.approx(want[cell], rel=1e-9)
+
+
+def test_only_the_first_of_equal_donors_take_part(spark):
+    rows = [("x", "n1", t, 0.0, 0.0) for t in range(50)] + [("x", "n0", 7, 0.0, 0.0), ("x", "n0", 8, 0.0, None), ("y", "n1", 1, 0.0, 0.0)]
+    donors = spark.createDataFrame(rows, "city string, node_id string, t long, a double, b double")
+    left = {tuple(r) for r in impute.first_of_equals(donors, ["a", "b"], ["node_id", "t"], 3).select("city", "node_id", "t").collect()}
+    assert left == {("x", "n0", 7), ("x", "n1", 0), ("x", "n1", 1), ("x", "n0", 8), ("y", "n1", 1)}
