@@ -96,3 +96,18 @@ def test_only_the_first_of_equal_donors_take_part(spark):
     donors = spark.createDataFrame(rows, "city string, node_id string, t long, a double, b double")
     left = {tuple(r) for r in impute.first_of_equals(donors, ["a", "b"], ["node_id", "t"], 3).select("city", "node_id", "t").collect()}
     assert left == {("x", "n0", 7), ("x", "n1", 0), ("x", "n1", 1), ("x", "n0", 8), ("y", "n1", 1)}
+
+
+def test_a_task_of_far_donors_compares_few_pairs(monkeypatch):
+    compared = []
+    meet = impute._local_top_k
+    monkeypatch.setattr(impute, "_local_top_k", lambda r, x, *rest: compared.append(len(r) * len(x)) or meet(r, x, *rest))
+    rng = np.random.default_rng(0)
+    donors = pd.DataFrame({"city": "a", "id": range(4000), "x": rng.random(4000), "y": rng.random(4000)})
+    receivers = pd.DataFrame({"city": "a", "id": range(100), "x": rng.random(100), "y": np.nan})
+    search = impute._search(["x", "y"], ["y"], ["id"], 5, 64)
+    near, reach = search(receivers, donors, np.full(100, np.inf))
+    assert len(near) == 500 and sum(compared) < 100 * 4000 / 5
+    compared.clear()
+    far, still = search(receivers, donors.assign(x=donors.x + 2), reach)
+    assert far.empty and not sum(compared) and (still == reach).all()
