@@ -111,3 +111,14 @@ def test_a_task_of_far_donors_compares_few_pairs(monkeypatch):
     compared.clear()
     far, still = search(receivers, donors.assign(x=donors.x + 2), reach)
     assert far.empty and not sum(compared) and (still == reach).all()
+
+
+def test_donors_without_the_wanted_value_are_not_compared(monkeypatch):
+    met = []
+    meet = impute._local_top_k
+    monkeypatch.setattr(impute, "_local_top_k", lambda r, x, *rest: met.append((len(r), np.isnan(x[:, 1]).any())) or meet(r, x, *rest))
+    rng = np.random.default_rng(0)
+    donors = pd.DataFrame({"city": "a", "id": range(2000), "x": rng.random(2000), "y": np.where(np.arange(2000) % 2, np.nan, 1.0)})
+    receivers = pd.DataFrame({"city": "a", "id": range(100), "x": rng.random(100), "y": np.nan})
+    near, _ = impute._search(["x", "y"], ["y"], ["id"], 5, 64)(receivers, donors, np.full(100, np.inf))
+    assert len(near) == 500 and not any(rows and without for rows, without in met)
