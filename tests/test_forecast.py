@@ -48,6 +48,15 @@ def test_held_out_samples_do_not_change_the_fit(spark):
     assert all(a[k] == pytest.approx(b[k], rel=1e-12, abs=1e-12) for k in a)
 
 
+def test_rows_without_observed_targets_stay_out_of_the_fit(spark, monkeypatch):
+    df, _, _ = synthetic_features(spark, n=50)
+    seen = F.when(F.col("sample_idx") % 2 == 0, F.col("y_mask")).otherwise(F.array_repeat(F.lit(False), 8))
+    rows, solve = [], forecast._solve
+    monkeypatch.setattr(forecast, "_solve", lambda train, *rest: rows.append(train.count()) or solve(train, *rest))
+    assert forecast.fit_forecaster(df.withColumn("y_mask", seen), ridges=[1.0], lad_passes=0).count()
+    assert rows == [25]
+
+
 def test_select_best_breaks_ties_to_smaller_ridge(spark):
     s = spark.createDataFrame([("c", 1.0, 2.0), ("c", 0.1, 2.0), ("c", 10.0, 3.0)], "city string, ridge double, val_mae double")
     best = forecast.select_best(s).first()
