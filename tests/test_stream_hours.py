@@ -61,3 +61,23 @@ def test_hours_are_averaged_without_python_workers(spark, tmp_path):
     hourly = stream.hourly_means_stream(stream.read_feed_stream(spark, f"{tmp_path}/{jobs.FEED}"))
     assert hourly.schema.names == [*stream.HOUR_KEYS, "n_readings", *MEASURES]
     assert "Pandas" not in hourly._jdf.queryExecution().analyzed().toString()
+
+
+def test_alerts_follow_corrections_and_keep_only_their_measure(spark, tmp_path, monkeypatch):
+    folder, out = f"{tmp_path}/feed", f"{tmp_path}/out"
+    states = []
+    means = stream.hourly_means_stream
+    monkeypatch.setattr(stream, "hourly_means_stream", lambda *a, **b: states.append(means(*a, **b)) or states[-1])
+
+    def alerts():
+        return sorted((r.node_id or "", r.ts.hour, r.pm_25, r.band) for r in jobs.streaming_pm25_alerts(spark, folder, out).collect())
+
+    written(spark, folder, [
+        (1, "x", "a", "10:00:00", "10:01:00", 30.0), (1, "x", "a", "10:00:00", "10:01:00", 30.0),  # delivered twice
+        (2, "x", "a", "10:30:00", "10:31:00", float("nan")), (3, "x", "a", "11:00:00", "11:01:00", 80.0),
+        (4, "x", "a", "12:00:00", "12:01:00", 1000.5), (5, "x", "a", "13:00:00", "13:01:00", None),
+        (6, "x", None, "10:00:00", "10:01:00", 50.0)])
+    assert alerts() == [("", 10, 50.0, "Very Poor"), ("a", 10, 30.0, "Poor"), ("a", 11, 80.0, "Extremely Poor")]
+    written(spark, folder, [(7, "x", "a", "10:00:00", "15:00:00", 20.0), (8, "x", "a", "12:00:00", "15:00:00", 1000.0)])
+    assert alerts() == [("", 10, 50.0, "Very Poor"), ("a", 11, 80.0, "Extremely Poor"), ("a", 12, 1000.0, "Extremely Poor")]
+    assert all(set(MEASURES) & set(hours.columns) == {"pm_25"} for hours in states)
