op13_hard_negatives: let searches go through a tree together

Symptom: The search for hard negatives took 2218 CPU seconds per GB of vectors, nearly all of them in Python, and grew faster than the input.
Evidence: Each search went through each tree alone, with a dozen small array operations for every box and leaf. The stage that looks for negatives took 38 task seconds, the next longest stage 3.
Fix: Searches go down a tree 256 at a time. One matrix product compares all of them with a level's boxes or with a leaf's rows, and a leaf is read only for those that can still gain from it. The trees, the bounds and the results are the same.
Effect: at 0.6 GB of input CPU 233 -> 160 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 8564 -> 806 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 333 -> 23 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 172 -> 155 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ANCHORS_AT_ONCE = 4096  # whose searches go to the tasks together
+SEARCHES_AT_ONCE = 256  # that go through a tree together
 TREE_ROWS = 1 << 15
 LEAF, FAN = 64, 16  # rows of a leaf, children of an inner node
 TILED = 3  # coordinates that rows are tiled by
@@ -18,6 +18,11 @@ SAMPLE = 32  # one in so many rows gives each search a first bound
 SIZE_BITS = 26  # of the largest component that takes part, so that inner products fit 64 bits
 
 
+def _counts(scores: np.ndarray, ids: np.ndarray, worst_score: np.ndarray, worst_id: np.ndarray) -> np.ndarray:
+    """Which scores and ids come no later than the worst ones still wanted."""
+    return (scores > worst_score) | ((scores == worst_score) & (ids <= worst_id))
+
+
 def _tiled(rows: np.ndarray, keys: list[np.ndarray]) -> np.ndarray:
     """Sort-tile-recursive order: sort by the first key, cut into even slabs of whole leaves, order each by the other keys."""
     rows = rows[np.argsort(keys[0][rows], kind="stable")]
@@ -46,36 +51,39 @@ class PackedTree:
             self.levels.append((low, high))
             step = FAN
 
-    def _open(self, level: int, nodes: slice, search: Search) -> list[tuple]:
-        """Queue entries of those nodes that may hold rows of the search: the best score and id to hope for first."""
-        (low, label_low, id_low), (high, label_high) = (tuple(x[nodes] for x in side) for side in self.levels[level])
-        most, least = high @ search.above + low @ search.below, low @ search.above + high @ search.below
-        some = (most >= search.low) & (least <= search.high)
-        if search.same:
-            some &= (label_low <= search.label) & (search.label <= label_high)
-        else:
-            some &= (label_low != search.label) | (label_high != search.label)
-        hope = -np.minimum(most, search.high)
-        return [(hope[i], id_low[i], level, nodes.start + i) for i in np.flatnonzero(some).tolist()]
-
-    def find(self, search: Search) -> None:
-        """Put the tree's best rows into the search's ``best``, opening the most hopeful box first."""
-        queue = self._open(len(self.levels) - 1, slice(0, 1), search)
-        while queue:
-            hope, least_id, level, node = heappop(queue)
-            if (hope, least_id) > search.worst:
-                return
-            if level:
-                for entry in self._open(level - 1, slice(node * FAN, (node + 1) * FAN), search):
-                    if entry[:2] <= search.worst:
-                        heappush(queue, entry)
+    def find(self, *searches: Search) -> None:
+        """Put the tree's best rows into each search's ``best``, opening the most hopeful leaves first.
+
+        The searches go down the tree together, so that one matrix product compares all of them with a level's boxes
+        or with a leaf's rows. A box is left out once no search can still gain from it.
+        """
+        vectors = np.stack([search.vector for search in searches], axis=1)
+        above, below = np.maximum(vectors, 0), np.minimum(vectors, 0)
+        own, label, same, top = (np.array([getattr(search, x) for search in searches]) for x in ("id", "label", "same", "high"))
+        worst_score, worst_id = (np.array(x) for x in zip(*((-search.worst[0], search.worst[1]) for search in searches)))
+        nodes = np.zeros(1, np.int64)
+        for level in reversed(self.levels):
+            nodes = nodes[nodes < len(level[0][0])]
+            (low, label_low, id_low), (high, label_high) = (tuple(x[nodes] for x in side) for side in level)
+            label_low, label_high, id_low = label_low[:, None], label_high[:, None], id_low[:, None]
+            hope = np.minimum(high @ above + low @ below, top)
+            some = _counts(hope, id_low, worst_score, worst_id) & (low @ above + high @ below <= top)
+            some &= np.where(same, (label_low <= label) & (label <= label_high), (label_low != label) | (label_high != label))
+            if level is not self.levels[0]:
+                nodes = (nodes[some.any(axis=1), None] * FAN + np.arange(FAN)).ravel()
+
+        for leaf in np.argsort(-hope.max(axis=1), kind="stable"):
+            now = np.flatnonzero(some[leaf] & _counts(hope[leaf], id_low[leaf], worst_score, worst_id))
+            if not len(now):
                 continue
-            rows = slice(node * LEAF, (node + 1) * LEAF)
-            scores, ids = self.vectors[rows] @ search.vector, self.ids[rows]
-            fits = ((self.labels[rows] == search.label) == search.same) & (ids != search.id)
-            fits &= (scores >= max(search.low, -search.worst[0])) & (scores <= search.high)
-            if fits.any():
-                search.add(zip((-scores[fits]).tolist(), ids[fits].tolist()))
+            rows = slice(nodes[leaf] * LEAF, (nodes[leaf] + 1) * LEAF)
+            scores, ids, one = vectors[:, now].T @ self.vectors[rows].T, self.ids[rows], now[:, None]
+            fits = _counts(scores, ids, worst_score[one], worst_id[one]) & (scores <= top[one])
+            fits &= ((self.labels[rows] == label[one]) == same[one]) & (ids != own[one])
+            for i in np.flatnonzero(fits.any(axis=1)):
+                search = searches[now[i]]
+                search.add(zip((-scores[i][fits[i]]).tolist(), ids[fits[i]].tolist()))
+                worst_score[now[i]], worst_id[now[i]] = -search.worst[0], search.worst[1]
 
 
 class Search:
@@ -83,10 +91,9 @@ class Search:
 
     def __init__(self, k: int, same: bool, row: dict):
         self.k, self.same, self.id, self.label, self.vector = k, same, row["id"], row["label"], row["vector"]
-        self.above, self.below = np.maximum(self.vector, 0), np.minimum(self.vector, 0)
-        self.low, self.high = row["low"], row["high"]
+        self.high = row["high"]
         self.best: list[tuple] = []  # negative score and id, in order
-        self.worst = (-row["floor"], float("inf"))
+        self.worst = (-max(row["floor"], row["low"]), np.iinfo(np.int64).max)
 
     def add(self, rows: Iterator[tuple]) -> None:
         self.best = sorted([*self.best, *rows])[:self.k]
@@ -108,8 +115,8 @@ def _best(rows: DataFrame, asked: list[dict], k: int, same: bool, whole: type) -
             table = pa.Table.from_batches(held).combine_chunks()
             vectors = table["vector"].chunk(0).flatten().to_numpy(zero_copy_only=False).astype(whole).reshape(len(table), -1)
             tree = PackedTree(table["id"].to_numpy(), table["label"].to_numpy(), vectors)
-            for search in searches:
-                tree.find(search)
+            for i in range(0, len(searches), SEARCHES_AT_ONCE):
+                tree.find(*searches[i:i + SEARCHES_AT_ONCE])
 
         for batch in batches:
             held, some = held + [batch] * bool(len(batch)), some + len(batch)

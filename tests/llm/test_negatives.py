@@ -55,3 +55,30 @@ def test_boxes_below_the_bound_stay_closed():
     scores = vectors @ vectors[0]
     assert [i for _, i in search.best] == [i for i in np.lexsort((np.arange(8000), -scores)) if i][:5]
     assert 0 < len(opened) < 8000 / negatives.LEAF / 4
+
+
+def test_searches_share_the_leaves_they_open():
+    rng = np.random.default_rng(6)
+    vectors = np.floor(256 * rng.normal(size=(2000, 8)))
+    vectors[500:900] = vectors[0]  # equal scores go by id
+    labels = rng.integers(0, 3, 2000)
+    tree = PackedTree(np.arange(2000), labels, vectors)
+    opened = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, key):
+            opened.append(key)
+            return np.asarray(self)[key]
+
+    leaves = -(-len(tree.vectors) // negatives.LEAF)
+    tree.vectors = tree.vectors.view(Watched)
+    for same in (True, False):
+        opened.clear()
+        asked = [{"id": i, "label": labels[i], "vector": vectors[i], "low": -90000, "high": 400000, "floor": -(1 << 62)} for i in range(0, 2000, 20)]
+        searches = [Search(5, same, row) for row in asked]
+        tree.find(*searches)
+        for row, search in zip(asked, searches):
+            scores = vectors @ row["vector"]
+            fits = ((labels == row["label"]) == same) & (np.arange(2000) != row["id"]) & (scores >= row["low"]) & (scores <= row["high"])
+            assert search.best == sorted((-score, i) for i, score in enumerate(scores.tolist()) if fits[i])[:5]
+        assert 0 < len(opened) <= leaves
